@@ -27,13 +27,30 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "timestampFormat": TIMESTAMP_FORMAT,
     "nullValue": "",
-    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
 }
 
 
+# Spark's CSV reader maps a quoted empty field to its `emptyValue` and an
+# unquoted one to null; reading quoted empties as this marker and mapping it
+# back to '' keeps empty strings and nulls apart.
+EMPTY_MARKER = "\ue000empty\ue000"
+
+
 def _csv_write_options() -> dict[str, str]:
-    return {k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "mode")} | {"quoteAll": "false"}
+    return {k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "mode")} | {
+        "quoteAll": "false", "emptyValue": '""',
+    }
+
+
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    df = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARKER).schema(schema).csv(path)
+    strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({
+        c: F.when(F.col(c) == F.lit(EMPTY_MARKER), F.lit("")).otherwise(F.col(c)) for c in strings
+    })
 
 
 def _source_columns(spark: SparkSession, path: str, fmt: str) -> list[str]:
@@ -65,8 +82,7 @@ def read_records(
         header = _source_columns(spark, path, fmt)
         by_name = {f.name: f for f in full}
         csv_schema = T.StructType([by_name.get(c, T.StructField(c, T.StringType())) for c in header])
-        df = spark.read.options(**CSV_OPTIONS).schema(csv_schema).csv(path)
-        df = df.select(*[f.name for f in wanted])
+        df = _read_csv(spark, path, csv_schema).select(*[f.name for f in wanted])
     if columns is not None:
         df = df.select(*[c for c in columns if c in {f.name for f in wanted}])
     if df.isEmpty():
@@ -120,5 +136,5 @@ def read_results(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     if fmt == "parquet":
         df = spark.read.schema(RESULTS).parquet(path)
     else:
-        df = spark.read.options(**CSV_OPTIONS).schema(RESULTS).csv(path)
+        df = _read_csv(spark, path, RESULTS)
     return df.select(*RESULT_COLUMNS).withColumn("cluster", F.col("cluster").cast("int"))
