@@ -8,12 +8,16 @@ corpus, and write it with the request statistics.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillmap.operators import cleaning, feed, requests, selection
 from quillmap.sources import papers
-from quillmap.sources.tables import read_table
+from quillmap.sources.storage import work_folder
+from quillmap.sources.tables import read_table, table_path
+from quillmap.streaming import feed_stream
 
 CORPUS_COLUMNS = ["request_id", *feed.FLAT_COLUMNS]
 
@@ -165,3 +169,12 @@ def collect_corpus_job(spark: SparkSession, folder: str, out: str) -> dict[str,
     papers.write_records(log, paths["run_log"])
     papers.write_records(collection_stats_of(written, reqs), paths["stats"])
     return paths
+
+
+def ingest_feed_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stream the landed feed entries into the upserted newest-version table."""
+    base = out or work_folder(spark, "feed-stream")
+    return feed_stream.ingest(
+        spark, folder, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint",
+        file_glob=os.path.basename(table_path(folder, "feed_entries")),
+    )
