@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from pyspark.ml.feature import IDF, HashingTF, IDFModel, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quillmap.functions.text import normalized, words_of
 from quillmap.functions.vectors import sparse_parts
@@ -151,23 +150,20 @@ def hashed_tf_portable(
     )
 
 
-def idf_weights(features: TfidfFeatures) -> DataFrame:
+def idf_weights(features: TfidfFeatures, min_df: int = MIN_DF) -> DataFrame:
     """(bucket, df, idf) for every bucket seen in at least one row.
 
-    Read from the fitted model: one document frequency and weight per bucket,
-    at most `num_features` rows.
+    Document frequencies are one grouped count over each row's distinct
+    buckets (partial counts map-side, at most `num_features` groups); N is the
+    fitted model's row count, rows without tokens included.
     """
-    model = features.idf
-    spark = features.rows.sparkSession
-    doc_freq = model.docFreq
-    weights = model.idf.toArray()
-    rows = [(i, int(d), float(weights[i])) for i, d in enumerate(doc_freq) if d > 0]
-    schema = T.StructType([
-        T.StructField("bucket", T.IntegerType()),
-        T.StructField("df", T.LongType()),
-        T.StructField("idf", T.DoubleType()),
-    ])
-    return spark.createDataFrame(rows, schema)
+    n_docs = int(features.idf.numDocs)
+    buckets = features.rows.select(F.explode(F.unwrap_udt(F.col("tf"))["indices"]).alias("bucket"))
+    df = buckets.groupBy("bucket").agg(F.count(F.lit(1)).cast("long").alias("df"))
+    weight = F.when(
+        F.col("df") >= F.lit(max(1, min_df)), F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1.0))
+    ).otherwise(F.lit(0.0))
+    return df.select(F.col("bucket").cast("int"), "df", weight.alias("idf"))
 
 
 def tfidf_long(features: TfidfFeatures, keys: Sequence[str], value: str = "weight") -> DataFrame:
