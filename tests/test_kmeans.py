@@ -5,14 +5,18 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.ml.linalg import SparseVector
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quillmap.functions.vectors import sparse_parts
 from quillmap.operators import kmeans
 
 DIM = 12
 
+ROW = T.StructType([T.StructField("title", T.StringType()), T.StructField("features", VectorUDT())])
+ROW_C = T.StructType([*ROW.fields, T.StructField("cluster", T.IntegerType())])
+
 
 def points(spark, seed=7, n=60):
     rng = np.random.default_rng(seed)
@@ -26,7 +30,7 @@ def points(spark, seed=7, n=60):
         dense.append(x)
         nz = np.nonzero(x)[0]
         rows.append((f"r{i:03d}", SparseVector(DIM, nz.tolist(), x[nz].tolist())))
-    df = spark.createDataFrame(rows, "title string, features vector").withColumn("_sp", sparse_parts("features"))
+    df = spark.createDataFrame(rows, ROW).withColumn("_sp", sparse_parts("features"))
     df = df.withColumns({"indices": F.col("_sp.indices"), "values": F.col("_sp.values")}).drop("_sp")
     return df, np.array(dense)
 
@@ -93,7 +97,7 @@ def test_silhouette_and_cost_match_brute_force(spark):
 def test_silhouette_one_dimension_example(spark):
     rows = [("a", SparseVector(1, [], []), 0), ("b", SparseVector(1, [0], [2.0]), 0),
             ("c", SparseVector(1, [0], [10.0]), 1)]
-    df = spark.createDataFrame(rows, "title string, features vector, cluster int")
+    df = spark.createDataFrame(rows, ROW_C)
     df = df.withColumn("_sp", sparse_parts("features")).withColumns(
         {"indices": F.col("_sp.indices"), "values": F.col("_sp.values")})
     st = kmeans.cluster_statistics(df, "cluster", 1)

@@ -88,7 +88,7 @@ def test_specialized_skips_even_split_and_zero_rows(spark):
         "cluster_name string, category string, count bigint",
     )
     out = stats.specialized_clusters(m).collect()
-    assert [(r.cluster_name, r.category, r.count, r.pct) for r in out] == [("one", "x", 6, 60.0)]
+    assert [(r.cluster_name, r.category, r["count"], r.pct) for r in out] == [("one", "x", 6, 60.0)]
 
 
 def test_naming_rule_order_and_outlier_cluster(spark):
