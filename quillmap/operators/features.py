@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import IDF, HashingTF, IDFModel, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,6 +87,12 @@ class TfidfFeatures:
     rows: DataFrame
     idf: IDFModel
     num_features: int
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        """Free the persisted term-frequency rows."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def tfidf(
@@ -99,10 +106,12 @@ def tfidf(
     """TF-IDF `features` (not length-normalised unless asked) plus sparse parts.
 
     Adds combined_text, words, filtered_words, tf, features, and `indices` /
-    `values` (the non-zero weights).  The IDF fit is the one action here.
+    `values` (the non-zero weights).  The IDF fit is the one action here; the
+    term-frequency rows it reads stay persisted for the jobs that follow
+    (`TfidfFeatures.release` frees them).
     """
     toks = with_tokens(df, stop_words, cols)
-    tf = term_frequencies(toks, num_features=num_features)
+    tf = term_frequencies(toks, num_features=num_features).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_idf(tf, min_df=min_df)
     rows = model.transform(tf)
     if normalize:
@@ -112,7 +121,7 @@ def tfidf(
     rows = rows.withColumn("_sp", parts).withColumns(
         {"indices": F.col("_sp.indices"), "values": F.col("_sp.values")}
     ).drop("_sp")
-    return TfidfFeatures(rows=rows, idf=model, num_features=num_features)
+    return TfidfFeatures(rows=rows, idf=model, num_features=num_features, cached=tf)
 
 
 def explode_sparse(df: DataFrame, keys: Sequence[str], indices: Column, values: Column,

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,8 +164,15 @@ def kmeans_fixed_start(
     digits: int = 9,
 ) -> DataFrame:
     """Reproducible k-means: start at the first k rows in `order`, run `rounds`
-    rounds, then label each row with its final centre and squared distance."""
-    centres = lloyd_rounds(rows, start_centres(rows, k, order, num_features), rounds, num_features, digits)
+    rounds, then label each row with its final centre and squared distance.
+
+    The rows are persisted for the rounds, which each read them once.
+    """
+    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        centres = lloyd_rounds(cached, start_centres(cached, k, order, num_features), rounds, num_features, digits)
+    finally:
+        cached.unpersist()
     return assign_nearest(rows, centres, digits=digits)
 
 
@@ -193,12 +201,20 @@ def fit_kmeans(
     that, assigning every row to its nearest centre, each centre has members
     and lies within `tol` of their mean (empty centres are dropped).
     """
-    model = KMeans(
-        k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol=features_col,
-        predictionCol="_mllib_cluster", initMode="k-means||",
-    ).fit(rows)
-    centres = [c.tolist() for c in model.clusterCenters()]
-    return polish(rows, centres, num_features, tol, polish_rounds)
+    cached = rows.select(features_col, "indices", "values")
+    own_cache = not rows.is_cached
+    if own_cache:
+        cached = cached.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(
+            k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol=features_col,
+            predictionCol="_mllib_cluster", initMode="k-means||",
+        ).fit(cached)
+        centres = [c.tolist() for c in model.clusterCenters()]
+        return polish(cached, centres, num_features, tol, polish_rounds)
+    finally:
+        if own_cache:
+            cached.unpersist()
 
 
 def polish(

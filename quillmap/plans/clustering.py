@@ -96,6 +96,7 @@ def run_clustering(
         final.unpersist()
     finally:
         rows.unpersist()
+        f.release()
     return ClusteringRun(
         k=k,
         results=results,
