@@ -53,7 +53,8 @@ def words_of(text: Column | str, min_len: int = 3) -> Column:
 def is_blank(col: Column | str) -> Column:
     """True when the value is null or holds only white space."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.isNull() | (F.regexp_replace(c, WHITE_SPACE_RUN, "") == F.lit(""))
+    blank = "^[\\p{IsWhite_Space}\\x{1C}-\\x{1F}]*$"
+    return c.isNull() | c.rlike(blank)
 
 
 def occurrences(text: Column, phrase: Column) -> Column:
