@@ -10,29 +10,35 @@ machine-local temporary directory.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is set."""
-    sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in `spark.checkpoint.dir`, which all executors share.
+
+    Where the setting is absent, a single-process local session gets a new
+    temporary folder; on a cluster, where no such folder would be shared, this
+    is an error.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder to cut lineage in"
-        )
-    sc.setCheckpointDir(configured)
-    return sc._jsc.sc().getCheckpointDir().get()
+    if configured:
+        return configured
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a folder that all executors share")
+    own = tempfile.mkdtemp(prefix="quillmap-")
+    spark.conf.set("spark.checkpoint.dir", own)
+    return own
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise `df` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
+    sc = df.sparkSession.sparkContext
+    if not sc._jsc.sc().getCheckpointDir().isDefined():
+        sc.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint(eager=True)
 
 
@@ -42,5 +48,15 @@ def work_folder(spark: SparkSession, name: str) -> str:
     The folder does not exist yet; writers create it, so writing to it never
     replaces anything that was there before.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
-    return os.path.join(configured, "quillmap-output", f"{name}-{uuid.uuid4().hex}")
+    return os.path.join(shared_folder(spark), "quillmap-output", f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as a Parquet table in the shared folder and return that table.
+
+    The result has no lineage left, so a lost executor costs a read and not a
+    recomputation, and columns that a later step leaves out are not read.
+    """
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
