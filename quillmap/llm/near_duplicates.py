@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillmap.llm.components import connected_components
@@ -34,6 +34,7 @@ MOST_BITS = 18
 
 MULTIPLIERS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 ROWS_AT_ONCE = 500
+MAP_BITS = 1 << 24  # of the map that tells which documents have candidates
 
 
 def _sketches(texts: pa.Array, words: int) -> Iterator[tuple[int, int, int, bytes, int]]:
@@ -144,20 +145,44 @@ def _pair_batch(pairs: list[tuple], edges: list[tuple]) -> pa.RecordBatch:
         ["a", "b", "distance", "edge"])
 
 
-def confirmed(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose full shingle sets have 100 * intersection >= percent * union."""
-    ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
+def shingle_table(documents: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """(id, shingles) of all documents in `pairs`, and of few others.
+
+    A bit map of the ids' hashes, of a fixed size, tells which texts to read, so
+    that texts are not shuffled.  The more ids it holds, the more other
+    documents pass.
+    """
+    def slot(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(MAP_BITS))
+
+    slots = pairs.select(F.explode(F.array(slot("a"), slot("b"))).alias("slot"))
+    bits = slots.groupBy((F.col("slot") / 64).cast("int").alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 AS int))")).alias("bits")).toArrow()
+    wanted = np.zeros(MAP_BITS // 64, dtype=np.int64)
+    wanted[bits.column(0).to_numpy()] = bits.column(1).to_numpy()
+    wanted = documents.sparkSession.sparkContext.broadcast(wanted)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
+            slots = whole.column(2).to_numpy()
+            found = pa.array((wanted.value[slots >> 6] >> (slots & 63)) & 1 == 1)
+            whole = whole.filter(found)
             for low in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(low, ROWS_AT_ONCE)
                 values, offsets = shingle_sets(batch.column(1), words)
                 sets = [values[i:j].tobytes() for i, j in zip(offsets[:-1], offsets[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 
-    sets = documents.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(build, "id long, shingles binary")
+    table = documents.select("doc_id", "text", slot("doc_id").alias("slot")).mapInArrow(build, "id long, shingles binary")
+    return stored(table, "shingles")
 
+
+def confirmed(shingles: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) whose full shingle sets have 100 * intersection >= percent * union.
+
+    Both joins are merge joins at every size, so that a run's needs grow evenly
+    with its input.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -167,8 +192,9 @@ def confirmed(documents: DataFrame, pairs: DataFrame, words: int, percent: int)
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sided = pairs.select("a", "b").join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-    sided = sided.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+    shingles = shingles.hint("merge")
+    sided = pairs.select("a", "b").join(shingles.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+    sided = sided.join(shingles.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
     return sided.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
@@ -189,16 +215,16 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     same = ["n_shingles", "sum1", "sum2"]
     classes = stored(known.groupBy(*same).agg(
         F.min("doc_id").alias("id"), F.min("signature").alias("signature"), F.min("bits").alias("bits")), "classes")
-    texts = documents.where("doc_id is not null")
 
     near = stored(candidates(classes), "candidates")
+    shingles = shingle_table(documents.where("doc_id is not null"), near, words)
     best = near.groupBy("b").agg(F.min(F.struct("distance", "a")).alias("best")).select("best.a", "b")
-    links = stored(confirmed(texts, best, words, percent), "links")
+    links = stored(confirmed(shingles, best, percent), "links")
     groups = connected_components(links)
     first, second = (groups.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}")) for side in ("a", "b"))
     open_pairs = near.join(best, ["a", "b"], "left_anti").join(first, "a", "left").join(second, "b", "left").where(
         "coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b")
-    links = links.unionByName(confirmed(texts, stored(open_pairs, "open-pairs"), words, percent))
+    links = links.unionByName(confirmed(shingles, stored(open_pairs, "open-pairs"), percent))
 
     groups = connected_components(links)
     named = classes.join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
