@@ -101,10 +101,9 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
 
     chunks = stored(documents.select("_row", "text").mapInArrow(digest, "row long, digests array<long>"), "chunks")
     chunks = chunks.select("row", F.posexplode("digests").alias("chunk", "digest"))
-    first = chunks.groupBy("digest").agg(
-        F.min(F.struct("row", "chunk")).alias("first"), F.max(F.struct("row", "chunk")).alias("last")
-    ).where("first != last").select("digest", "first")
-    copies = chunks.join(first, "digest").where("struct(row, chunk) != first")
+    place = F.expr("(row & ~1048575L) | (chunk & 1048575)")  # by row, then by chunk; occurrences that share a place all stay
+    first = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    copies = chunks.join(first.select("digest", "first"), "digest").where(place != F.col("first"))
     copies = copies.groupBy("row").agg(F.collect_set("chunk").alias("_copies"))
 
     @F.pandas_udf("struct<text: string, removed: array<struct<start: int, length: int>>>")
