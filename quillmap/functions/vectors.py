@@ -28,8 +28,6 @@ from pyspark.sql import types as T
 # need numpy and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Upper bound on the doubles held by one set of centres (k x buckets).
-MAX_CENTRE_DOUBLES = 50_000_000
 
 # Non-zeros handled per numpy step; bounds temporary memory to k x this.
 CHUNK_NNZ = 200_000
@@ -57,10 +55,8 @@ def squared_norm(values: Column | str) -> Column:
 
 
 def centre_matrix(centres: Sequence[Sequence[float]]) -> np.ndarray:
-    """Dense (k, buckets) float64 matrix, checked against MAX_CENTRE_DOUBLES."""
+    """Dense (k, buckets) float64 matrix."""
     m = np.asarray([list(map(float, c)) for c in centres], dtype=np.float64)
-    if m.size > MAX_CENTRE_DOUBLES:
-        raise ValueError(f"centres hold {m.size} doubles, more than {MAX_CENTRE_DOUBLES}")
     return m.reshape(len(centres), -1) if len(centres) else np.zeros((0, 0))
 
 

@@ -27,9 +27,6 @@ from quillmap.functions.vectors import sparse_parts
 NUM_FEATURES = 3000
 MIN_DF = 2
 
-# Largest stop-word list taken into a literal (the list is a fixed dictionary).
-MAX_STOP_WORDS = 100_000
-
 
 def normalize_text(
     df: DataFrame, cols: Sequence[str] = ("title", "summary"), out: str = "combined_text"
@@ -44,10 +41,8 @@ def tokenize(df: DataFrame, text_col: str = "combined_text", out: str = "words",
 
 
 def stop_word_list(stop_words: DataFrame, col: str = "word") -> list[str]:
-    """The stop words of a dictionary table, checked to be dictionary-sized."""
-    rows = stop_words.select(col).where(F.col(col).isNotNull()).distinct().limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop-word table holds more than {MAX_STOP_WORDS} words")
+    """The stop words of a dictionary table."""
+    rows = stop_words.select(col).where(F.col(col).isNotNull()).distinct().collect()
     return sorted(r[0] for r in rows)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quillmap.operators.ranking import first_per_key
 
-# An entry id ends in 'v' and the version digits.
-VERSION_SUFFIX = "v([0-9]+)$"
+# An entry id ends in 'v' and the version digits; not even a newline may follow.
+VERSION_SUFFIX = r"v([0-9]+)\z"
 
 FLAT_COLUMNS = [
     "id", "title", "summary", "authors", "published", "updated", "categories",

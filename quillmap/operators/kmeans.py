@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from quillmap.functions.vectors import dots, nearest_centre, own_sq_distance, squared_norm
 
 TOLERANCE = 1e-4
+SAME_ROW = 1e-9  # squared distances up to this are rounding
 
 
 @dataclass
@@ -193,13 +194,12 @@ def fit_kmeans(
     seed: int = 123,
     tol: float = TOLERANCE,
     features_col: str = "features",
-    polish_rounds: int = 20,
 ) -> KMeansFit:
     """MLlib k-means (k-means|| start, Euclidean), then Lloyd rounds until stable.
 
     MLlib stops when centres move less than `tol`; the extra rounds make sure
     that, assigning every row to its nearest centre, each centre has members
-    and lies within `tol` of their mean (empty centres are dropped).
+    and lies within `tol` of their mean.
     """
     cached = rows.select(features_col, "indices", "values")
     own_cache = not rows.is_cached
@@ -211,29 +211,38 @@ def fit_kmeans(
             predictionCol="_mllib_cluster", initMode="k-means||",
         ).fit(cached)
         centres = [c.tolist() for c in model.clusterCenters()]
-        return polish(cached, centres, num_features, tol, polish_rounds)
+        return polish(cached, centres, num_features, tol)
     finally:
         if own_cache:
             cached.unpersist()
 
 
-def polish(
-    rows: DataFrame, centres: list[list[float]], num_features: int, tol: float = TOLERANCE, max_rounds: int = 20
-) -> KMeansFit:
-    """Lloyd rounds from `centres` until every centre is within `tol` of its members' mean."""
-    current = centres
-    for i in range(max_rounds + 1):
+def polish(rows: DataFrame, centres: list[list[float]], num_features: int, tol: float = TOLERANCE) -> KMeansFit:
+    """Lloyd rounds from `centres` until every centre is within `tol` of its members' mean.
+
+    A centre without members moves to the row farthest from its own centre, so
+    centres are only lost where there are fewer distinct rows.  Either kind of
+    move lowers the cost, so the rounds come to an end.
+    """
+    current, rounds, cost = centres, 0, float("inf")
+    while True:
         assigned = assign_nearest(rows, current)
         stats = cluster_statistics(assigned, "cluster", num_features)
         means = stats.means()
-        moved = max(
-            (float(np.linalg.norm(means[c] - np.asarray(current[c]))) for c in means), default=0.0
-        )
-        if moved <= tol and len(means) == len(current):
-            return KMeansFit(centres=current, stats=stats, iterations=i)
+        empty = len(current) - len(means)
+        moved = max((float(np.linalg.norm(means[c] - np.asarray(current[c]))) for c in means), default=0.0)
+        last, cost = cost, sum(stats.sumsq[c] - stats.counts[c] * float(means[c] @ means[c]) for c in means)
+        if not empty and (moved <= tol or cost >= last):
+            return KMeansFit(centres=current, stats=stats, iterations=rounds)
         current = [means[c].tolist() for c in sorted(means)]
-    assigned = assign_nearest(rows, current)
-    return KMeansFit(centres=current, stats=cluster_statistics(assigned, "cluster", num_features), iterations=max_rounds)
+        if empty:
+            far = assigned.where(F.col("sq_distance") > SAME_ROW).orderBy(F.desc("sq_distance"), "indices", "values")
+            for row in far.select("indices", "values").limit(empty).collect():
+                centre = np.zeros(num_features)
+                centre[list(row["indices"])] = list(row["values"])
+                current.append(centre.tolist())
+            cost = float("inf")
+        rounds += 1
 
 
 def centres_frame(spark: SparkSession, centres: Sequence[Sequence[float]]) -> DataFrame:

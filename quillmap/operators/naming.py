@@ -95,9 +95,9 @@ def name_clusters(
     else 'General'; keywords: the top two words with a capital first letter,
     joined by ', '.  The outlier cluster, when given, is 'Mixed/Other Fields'.
     """
-    lab = F.broadcast(dictionary_labels(labels, dictionary).select(
+    lab = dictionary_labels(labels, dictionary).select(
         F.col("code").alias("_code"), strip_all(F.col("label")).alias("_label")
-    ))
+    )
     p = profiles.select(
         "cluster",
         F.slice(F.transform("top_words", lambda e: e["value"]), 1, 3).alias("_w"),
@@ -136,7 +136,7 @@ def label_categories(
     """(code, label) for every distinct non-null category; unlabelled codes stand for themselves."""
     codes = records.where(F.col(category_col).isNotNull()).select(F.col(category_col).alias("code")).distinct()
     lab = dictionary_labels(labels, dictionary)
-    return codes.join(F.broadcast(lab), "code", "left").select(
+    return codes.join(lab, "code", "left").select(
         "code", F.coalesce(F.col("label"), F.col("code")).alias("label")
     )
 

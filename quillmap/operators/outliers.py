@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillmap.operators.quantiles import exact_quantiles
+
 IQR_FACTOR = 1.5
 CAP_QUANTILE = 0.90
 FALLBACK_QUANTILE = 0.95
@@ -43,13 +45,17 @@ def outlier_thresholds_frame(
 ) -> DataFrame:
     """One row: q1, q3, p90, p95, fence and threshold over non-null distances.
 
-    `exact` uses linear interpolation between order statistics (`percentile`);
-    otherwise `percentile_approx` with rank error at most n / `accuracy`.
+    `exact` interpolates between neighbouring distances, which are found by
+    counting; otherwise `percentile_approx` with rank error at most n / `accuracy`.
     """
     d = F.col(distance_col).cast("double")
     probs = F.array(*[F.lit(p) for p in (0.25, 0.75, cap_quantile, fallback_quantile)])
-    q = F.percentile(d, probs) if exact else F.percentile_approx(d, probs, accuracy)
-    row = df.agg(q.alias("_q")).select(
+    if exact:
+        found = exact_quantiles(df, distance_col, (0.25, 0.75, cap_quantile, fallback_quantile))
+        quantiles = df.sparkSession.createDataFrame([(found,)], "_q array<double>")
+    else:
+        quantiles = df.agg(F.percentile_approx(d, probs, accuracy).alias("_q"))
+    row = quantiles.select(
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"),
         F.col("_q")[2].alias("p90"), F.col("_q")[3].alias("p95"),
     )

@@ -27,22 +27,17 @@ from quillmap.operators.ranking import rank_within_groups
 MIN_QUOTA = 10
 PRIMARY_LOOK_AHEAD_MAX = 500
 
-# Largest allow-list or phrase list held as a literal.
-MAX_LIST = 100_000
-
 
 def allowed_codes(allowed: DataFrame, col: str = "code") -> list[str]:
-    """The allow-list as driver-side values (a fixed dictionary, size-checked)."""
-    rows = allowed.select(col).where(F.col(col).isNotNull()).distinct().limit(MAX_LIST + 1).collect()
-    if len(rows) > MAX_LIST:
-        raise ValueError(f"allow-list holds more than {MAX_LIST} codes")
+    """The allow-list, a fixed dictionary, as driver-side values."""
+    rows = allowed.select(col).where(F.col(col).isNotNull()).distinct().collect()
     return sorted(r[0] for r in rows)
 
 
 def filter_categories(records: DataFrame, allowed: DataFrame, category_col: str = "primary_category") -> DataFrame:
     """Rows whose primary category is exactly on the allow-list (a semi join)."""
     codes = allowed.select(F.col("code").alias("_code")).distinct()
-    return records.join(F.broadcast(codes), records[category_col] == codes["_code"], "left_semi")
+    return records.join(codes, records[category_col] == codes["_code"], "left_semi")
 
 
 def category_quota(max_results: Column, n: Column) -> Column:
@@ -86,7 +81,7 @@ def select_by_listing(
     codes = allowed_codes(allowed)
     depth = positions.groupBy("category").agg(F.max("window").alias("_depth"), F.max("quota").alias("_quota"))
     listed = listing.select("*", F.explode(F.array_distinct(F.col("categories"))).alias("_code"))
-    listed = listed.join(F.broadcast(depth), listed["_code"] == depth["category"], "inner").drop("category")
+    listed = listed.join(depth, listed["_code"] == depth["category"], "inner").drop("category")
     order = [F.col("published").desc_nulls_last(), F.col("paper_id").asc_nulls_first()]
     ranked = rank_within_groups(listed, ["_code"], order, rank_col="_rank", limit=F.col("_depth"))
     allowed_rows = ranked.where(F.col("primary_category").isin(codes)) if codes else ranked.limit(0)
@@ -137,10 +132,7 @@ def select_by_keywords(listing: DataFrame, requests: DataFrame) -> DataFrame:
         "request_id", F.floor(F.col("max_results") / n).cast("long").alias("quota"),
         F.posexplode("keywords").alias("_pos", "search_keyword"),
     ).select("request_id", (F.col("_pos") + 1).cast("int").alias("position"), "search_keyword", "quota")
-    rows = positions.select("search_keyword").where(F.col("search_keyword").isNotNull()).distinct() \
-        .limit(MAX_LIST + 1).collect()
-    if len(rows) > MAX_LIST:
-        raise ValueError(f"more than {MAX_LIST} distinct phrases")
+    rows = positions.select("search_keyword").where(F.col("search_keyword").isNotNull()).distinct().collect()
     phrases = sorted(r[0] for r in rows)
     if not phrases:
         return positions.select(
@@ -153,7 +145,7 @@ def select_by_keywords(listing: DataFrame, requests: DataFrame) -> DataFrame:
     pid = F.create_map(*[x for i, p in enumerate(phrases) for x in (F.lit(p), F.lit(i))])
     positions = positions.withColumn("_k", pid[F.col("search_keyword")])
     depth = positions.groupBy("_k").agg(F.max("quota").alias("_depth"))
-    matched = matched.join(F.broadcast(depth), "_k")
+    matched = matched.join(depth, "_k")
     order = [F.col("hits").desc(), F.col("published").desc_nulls_last(), F.col("paper_id").asc_nulls_first()]
     ranked = rank_within_groups(matched, ["_k"], order, rank_col="rank", limit=F.col("_depth"))
     picked = ranked.join(positions, "_k").where(F.col("rank") <= F.col("quota"))

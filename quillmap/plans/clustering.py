@@ -86,13 +86,13 @@ def run_clustering(
             "summary": f"{out}/summary",
             "report": f"{out}/report",
         }
-        results = papers.write_results(labelled, paths["results"], partition_by_cluster=True)
+        results = papers.write_results(labelled, paths["results"], mode="overwrite", partition_by_cluster=True)
         balance = quality.cluster_balance(final)
         summary = stats.run_summary(final, k, sil, balance)
-        papers.write_records(prof, paths["profiles"])
-        papers.write_records(summary, paths["summary"])
+        papers.write_records(prof, paths["profiles"], mode="overwrite")
+        papers.write_records(summary, paths["summary"], mode="overwrite")
         stamp = report_time or spark.sql("SELECT date_format(current_timestamp(), 'yyyy-MM-dd HH:mm:ss')").first()[0]
-        report.write_report(report.report_lines(prof, stamp), paths["report"])
+        report.write_report(report.report_lines(prof, stamp), paths["report"], mode="overwrite")
         final.unpersist()
     finally:
         rows.unpersist()
@@ -108,8 +108,8 @@ def run_clustering(
     )
 
 
-def cluster_corpus(spark: SparkSession, folder: str, out: str | None = None, k: int | None = 5) -> DataFrame:
-    """Prepare the folder's paper records, cluster them and return the exported results."""
+def cluster_corpus(spark: SparkSession, folder: str, out: str | None = None, k: int | None = None) -> DataFrame:
+    """Prepare the folder's paper records, choose k by a sweep unless given, cluster and return the exported results."""
     run = run_clustering(
         spark,
         corpus(spark, folder),

@@ -8,13 +8,12 @@ corpus, and write it with the request statistics.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillmap.operators import cleaning, feed, requests, selection
 from quillmap.sources import papers
+from quillmap.sources.schemas import FEED_ARRIVALS
 from quillmap.sources.storage import work_folder
 from quillmap.sources.tables import read_table, table_path
 from quillmap.streaming import feed_stream
@@ -106,10 +105,15 @@ def collected(listing_rows: DataFrame, reqs: DataFrame, allowed: DataFrame) -> D
     return cleaning.filter_valid(firsts).select(*CORPUS_COLUMNS)
 
 
-def collect_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """(request_id, cleaned ten-column record) for every surviving record."""
-    return collected(listing(spark, folder), validated_requests(spark, folder),
-                     read_table(spark, folder, "allowed_categories"))
+def collect_corpus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run the collection job and return the written corpora: request_id and the ten-column record."""
+    paths = collect_corpus_job(spark, folder, out or work_folder(spark, "collection"))
+    return read_corpora(spark, paths["corpus"])
+
+
+def read_corpora(spark: SparkSession, path: str) -> DataFrame:
+    """The corpora of all requests, one folder for each."""
+    return spark.read.parquet(path).withColumn("request_id", F.col("request_id").cast("long")).select(*CORPUS_COLUMNS)
 
 
 def collection_stats_of(corpus_rows: DataFrame, reqs: DataFrame) -> DataFrame:
@@ -144,7 +148,8 @@ def collect_corpus_job(spark: SparkSession, folder: str, out: str) -> dict[str,
 
     Writes: valid and rejected requests, one corpus folder per request
     (partitioned by request_id), the run log (requests with an empty corpus
-    marked failed) and the per-request statistics.
+    marked failed) and the per-request statistics.  Earlier contents of these
+    folders are replaced.
     """
     reqs = validated_requests(spark, folder)
     corpus_rows = collected(listing(spark, folder), reqs, read_table(spark, folder, "allowed_categories"))
@@ -155,10 +160,10 @@ def collect_corpus_job(spark: SparkSession, folder: str, out: str) -> dict[str,
         "run_log": f"{out}/run_log",
         "stats": f"{out}/collection_stats",
     }
-    papers.write_records(reqs.where(F.col("valid")), paths["valid_requests"])
-    papers.write_records(reqs.where(~F.col("valid")), paths["rejected_requests"])
-    papers.write_records(corpus_rows, paths["corpus"], partition_by=("request_id",))
-    written = spark.read.parquet(paths["corpus"])
+    papers.write_records(reqs.where(F.col("valid")), paths["valid_requests"], mode="overwrite")
+    papers.write_records(reqs.where(~F.col("valid")), paths["rejected_requests"], mode="overwrite")
+    papers.write_records(corpus_rows, paths["corpus"], mode="overwrite", partition_by=("request_id",))
+    written = read_corpora(spark, paths["corpus"])
     counts = written.groupBy("request_id").agg(F.count(F.lit(1)).cast("long").alias("papers"))
     log = reqs.where(F.col("valid") & F.col("mode").isin("category", "primary")).select("request_id").join(
         counts, "request_id", "left"
@@ -166,8 +171,8 @@ def collect_corpus_job(spark: SparkSession, folder: str, out: str) -> dict[str,
         "request_id", F.coalesce("papers", F.lit(0)).alias("papers"),
         F.when(F.coalesce("papers", F.lit(0)) > 0, F.lit("completed")).otherwise(F.lit("failed")).alias("status"),
     )
-    papers.write_records(log, paths["run_log"])
-    papers.write_records(collection_stats_of(written, reqs), paths["stats"])
+    papers.write_records(log, paths["run_log"], mode="overwrite")
+    papers.write_records(collection_stats_of(written, reqs), paths["stats"], mode="overwrite")
     return paths
 
 
@@ -175,6 +180,23 @@ def ingest_feed_stream(spark: SparkSession, folder: str, out: str | None = None)
     """Stream the landed feed entries into the upserted newest-version table."""
     base = out or work_folder(spark, "feed-stream")
     return feed_stream.ingest(
-        spark, folder, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint",
-        file_glob=os.path.basename(table_path(folder, "feed_entries")),
-    )
+        spark, table_path(folder, "feed_entries"), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint")
+
+
+def compact_feed_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Ingest the landed feed entries, compact the table, and return its stored rows."""
+    base = out or work_folder(spark, "feed-stream")
+    ingest_feed_stream(spark, folder, base)
+    feed_stream.compact(spark, f"{base}/table")
+    return feed_stream.read_stored(spark, f"{base}/table").select(*feed_stream.TABLE_COLUMNS)
+
+
+def feed_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Ingest the received entries and return those set aside, unchanged, with the reason."""
+    base = out or work_folder(spark, "feed-arrivals")
+    feed_stream.ingest(
+        spark, table_path(folder, "feed_arrivals"), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint",
+        schema=FEED_ARRIVALS)
+    aside = feed_stream.read_quarantine(spark, f"{base}/quarantine")
+    return aside.select(
+        "landing_id", "entry_id", *[c for c in FEED_ARRIVALS.fieldNames() if c not in ("landing_id", "entry_id")], "reason")

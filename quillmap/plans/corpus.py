@@ -33,10 +33,10 @@ def read_papers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_papers(spark: SparkSession, folder: str, out: str | None = None, fmt: str = "csv") -> DataFrame:
-    """Write every paper record to a new folder (headed CSV by default) and read it back."""
+    """Write every paper record to a folder (headed CSV by default), replacing what is there, and read it back."""
     target = out or work_folder(spark, "papers")
     df = records(spark, folder).select(*PAPER_RECORDS.fieldNames())
-    return papers.write_papers(df, target, fmt)
+    return papers.write_papers(df, target, fmt, mode="overwrite")
 
 
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,9 +54,10 @@ def filter_valid(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.filter_valid(cleaning.clean_text(records(spark, folder)))
 
 
-def prepare_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """The clustering corpus."""
-    return corpus(spark, folder)
+def prepare_corpus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the clustering corpus and the rejected records, and return the corpus."""
+    paths = prepare_corpus_job(spark, folder, out or work_folder(spark, "corpus"))
+    return spark.read.parquet(paths["corpus"])
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,11 +66,14 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_corpus_job(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
-    """Write the corpus and the rejected records under `out`; return their paths."""
+    """Write the corpus and the rejected records under `out`; return their paths.
+
+    Earlier contents of the two folders are replaced.
+    """
     raw = records(spark, folder)
     paths = {"corpus": f"{out}/corpus", "rejected": f"{out}/rejected_records"}
-    papers.write_records(cleaning.prepare_corpus(raw), paths["corpus"])
-    papers.write_records(cleaning.rejected_records(raw), paths["rejected"])
+    papers.write_records(cleaning.prepare_corpus(raw), paths["corpus"], mode="overwrite")
+    papers.write_records(cleaning.rejected_records(raw), paths["rejected"], mode="overwrite")
     return paths
 
 

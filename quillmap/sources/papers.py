@@ -100,7 +100,10 @@ def write_records(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "e
     """Write rows as a folder of Parquet or headed CSV files (no index column).
 
     `mode` is Spark's save mode; pass "overwrite" to replace what is there.
+    Rows that come from the target folder itself can't replace it.
     """
+    if mode == "overwrite" and any(f"{f}/".startswith(f"{path.rstrip('/')}/") or f"/{path.strip('/')}/" in f for f in df.inputFiles()):
+        raise ValueError(f"{path} is read by the rows that would replace it")
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

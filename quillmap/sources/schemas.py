@@ -29,6 +29,8 @@ FEED_ENTRIES = T.StructType([
     T.StructField("doi", T.StringType()),
 ])
 
+FEED_ARRIVALS = T.StructType([T.StructField("landing_id", T.LongType()), *FEED_ENTRIES.fields])
+
 PAPER_RECORDS = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("title", T.StringType()),
@@ -90,6 +92,7 @@ STOP_WORDS = T.StructType([T.StructField("word", T.StringType())])
 
 TABLES = {
     "feed_entries": FEED_ENTRIES,
+    "feed_arrivals": FEED_ARRIVALS,
     "paper_records": PAPER_RECORDS,
     "collection_requests": COLLECTION_REQUESTS,
     "harvest_batches": HARVEST_BATCHES,

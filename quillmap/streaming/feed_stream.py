@@ -10,18 +10,25 @@ batch boundaries.
 
 Exactly-once: the stream's checkpoint records which batches committed, and a
 batch replayed after a stop rewrites only its own `batch_id=<n>` folder, so
-no row is lost or applied twice.  `compact` folds the batch folders into one
-snapshot when the table grows many small files.
+no row is lost or applied twice.
+
+`compact` merges all batches so far into `merged/upto=<n>`, one row per paper.
+From the moment that folder is complete, readers take it in place of the
+batches it covers; before, they take what was there.  Folders that are no
+longer read are left for the table's owner to remove.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from quillmap.operators.feed import newest_first, with_version
+from quillmap.operators.feed import VERSION_SUFFIX, newest_first, with_version
 from quillmap.operators.ranking import first_per_key
+from quillmap.sources.files import is_complete, is_folder, subfolders
 from quillmap.sources.schemas import FEED_ENTRIES
 
 TABLE_COLUMNS = [
@@ -33,42 +40,51 @@ TABLE_COLUMNS = [
 _MERGE_COLUMNS = ["harvest_id", "query_category", "pdf_url", "doi", "categories", "authors"]
 
 
+def rejection() -> Column:
+    """Why an entry is set aside; null for a versioned one."""
+    return F.when(F.col("entry_id").isNull(), F.lit("missing entry id")).when(
+        ~F.col("entry_id").rlike(VERSION_SUFFIX), F.lit("unversioned entry id"))
+
+
 def _write_batch(table_dir: str, quarantine_dir: str):
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        versioned = with_version(batch)
-        bad = versioned.where(F.col("entry_id").isNull() | F.col("version").isNull())
-        good = versioned.where(F.col("entry_id").isNotNull() & F.col("version").isNotNull())
-        newest = first_per_key(good, ["paper_id"], newest_first())
-        newest.select(*TABLE_COLUMNS, *_MERGE_COLUMNS).write.mode("overwrite").parquet(
-            f"{table_dir}/batch_id={batch_id}"
-        )
-        bad.drop("paper_id", "version").write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+        batch = batch.withColumn("reason", rejection()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good = with_version(batch.where("reason IS NULL").drop("reason"))
+            newest = first_per_key(good, ["paper_id"], newest_first())
+            newest.select(*TABLE_COLUMNS, *_MERGE_COLUMNS).write.mode("overwrite").parquet(
+                f"{table_dir}/batch_id={batch_id}"
+            )
+            batch.where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     return upsert
 
 
 def start_ingest(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     table_dir: str,
     quarantine_dir: str,
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    file_glob: str | None = None,
+    schema: T.StructType = FEED_ENTRIES,
 ) -> StreamingQuery:
     """Start the ingest stream; `available_now` processes what has landed and stops.
 
-    `file_glob` restricts the files read from `source_dir` (for a folder that
-    also holds other tables).
+    `source` is a folder of Parquet files or a single file.
     """
-    reader = spark.readStream.schema(FEED_ENTRIES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source_dir)
+    if is_folder(spark, source):
+        stream = reader.parquet(source)
+    else:
+        folder, _, name = source.rpartition("/")
+        stream = reader.option("pathGlobFilter", name).parquet(folder or ".")
     writer = stream.writeStream.foreachBatch(_write_batch(table_dir, quarantine_dir)).option(
         "checkpointLocation", checkpoint_dir
     )
@@ -79,29 +95,52 @@ def start_ingest(
     return writer.start()
 
 
+def _live_folders(spark: SparkSession, table_dir: str) -> tuple[list[str], int]:
+    """The newest complete merge with the batches after it, and the last batch they hold (-1 for none)."""
+    merges = [int(name.partition("=")[2]) for name in subfolders(spark, f"{table_dir}/merged")
+              if is_complete(spark, f"{table_dir}/merged/{name}")]
+    batches = [int(name.partition("=")[2]) for name in subfolders(spark, table_dir) if name.startswith("batch_id=")]
+    upto = max(merges, default=-1)
+    live = sorted(b for b in batches if b > upto and is_complete(spark, f"{table_dir}/batch_id={b}"))
+    folders = [f"{table_dir}/merged/upto={upto}"] if merges else []
+    return folders + [f"{table_dir}/batch_id={b}" for b in live], max([upto, *live])
+
+
+def read_stored(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rows that the table holds as they lie, without merging versions."""
+    return spark.read.parquet(*_live_folders(spark, table_dir)[0])
+
+
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The upserted table: newest version per paper over every committed batch."""
-    merged = spark.read.parquet(table_dir).drop("batch_id")
-    return first_per_key(merged, ["paper_id"], newest_first()).select(*TABLE_COLUMNS)
+    return first_per_key(read_stored(spark, table_dir), ["paper_id"], newest_first()).select(*TABLE_COLUMNS)
+
+
+def compact(spark: SparkSession, table_dir: str) -> None:
+    """Store each paper once; does nothing if no batch came since the last time."""
+    folders, last = _live_folders(spark, table_dir)
+    target = f"{table_dir}/merged/upto={last}"
+    if folders and folders != [target]:
+        merged = first_per_key(spark.read.parquet(*folders), ["paper_id"], newest_first())
+        merged.write.mode("overwrite").parquet(target)
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    """Entries set aside for a missing or malformed entry id."""
-    return spark.read.parquet(quarantine_dir)
+    """Entries set aside for a missing or malformed entry id, with the reason."""
+    return spark.read.parquet(quarantine_dir).drop("batch_id")
 
 
 def ingest(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     table_dir: str,
     quarantine_dir: str,
     checkpoint_dir: str,
     files_per_batch: int | None = None,
-    file_glob: str | None = None,
+    schema: T.StructType = FEED_ENTRIES,
 ) -> DataFrame:
     """Process everything landed so far, then return the table."""
-    query = start_ingest(spark, source_dir, table_dir, quarantine_dir, checkpoint_dir, files_per_batch,
-                         file_glob=file_glob)
+    query = start_ingest(spark, source, table_dir, quarantine_dir, checkpoint_dir, files_per_batch, schema=schema)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
