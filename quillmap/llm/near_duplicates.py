@@ -28,7 +28,7 @@ from quillmap.sources.storage import stored
 VALUES = 64  # hash functions of a signature
 ORDERS = 16  # each starts at another value
 DEPTH = 8  # values that an order compares
-NEIGHBOURS = 3  # on each side
+NEIGHBOURS = 40  # on each side
 #: Of 64 one-bit digests, documents with a similarity of 0.8 differ in 6.4 on average, 2.4 being the standard deviation.
 MOST_BITS = 18
 
