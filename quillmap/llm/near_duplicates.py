@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillmap.llm.components import connected_components
@@ -34,6 +34,7 @@ MOST_BITS = 18
 
 MULTIPLIERS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 ROWS_AT_ONCE = 500
+FIRST_TRIED = 8  # of a document's candidates, before those that are still needed
 MAP_BITS = 1 << 24  # of the map that tells which documents have candidates
 
 
@@ -198,6 +199,14 @@ def confirmed(shingles: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return sided.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
+def _between_groups(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs whose ends are not yet connected by links; for the others, a link would change nothing."""
+    groups = connected_components(links)
+    first, second = (groups.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}")) for side in ("a", "b"))
+    return pairs.join(first, "a", "left").join(second, "b", "left").where(
+        "coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b", "distance")
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every document with a `doc_id` and a `text`.
 
@@ -220,11 +229,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     shingles = shingle_table(documents.where("doc_id is not null"), near, words)
     best = near.groupBy("b").agg(F.min(F.struct("distance", "a")).alias("best")).select("best.a", "b")
     links = stored(confirmed(shingles, best, percent), "links")
-    groups = connected_components(links)
-    first, second = (groups.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}")) for side in ("a", "b"))
-    open_pairs = near.join(best, ["a", "b"], "left_anti").join(first, "a", "left").join(second, "b", "left").where(
-        "coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b")
-    links = links.unionByName(confirmed(shingles, stored(open_pairs, "open-pairs"), percent))
+    nearest = F.row_number().over(Window.partitionBy("b").orderBy("distance", "a"))
+    likely = stored(_between_groups(near, links).withColumn("nth", nearest).where(F.col("nth") <= FIRST_TRIED), "likely-pairs")
+    links = stored(links.unionByName(confirmed(shingles, likely, percent)), "links")
+    rest = stored(_between_groups(near, links).join(likely, ["a", "b"], "left_anti"), "other-pairs")
+    links = links.unionByName(confirmed(shingles, rest, percent))
 
     groups = connected_components(links)
     named = classes.join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
