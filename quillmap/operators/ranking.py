@@ -27,9 +27,6 @@ from quillmap.sources.storage import checkpointed
 # for `spark.sql.optimizer.windowGroupLimitThreshold`).
 WINDOW_LIMIT_MAX = 1000
 
-# Largest number of groups joined back by broadcast after a global sort.
-BROADCAST_GROUPS_MAX = 1_000_000
-
 _PART_BITS = 33
 
 
@@ -52,7 +49,8 @@ def top_n_per_group(
 ) -> DataFrame:
     """The first `n` rows of each group in `order`, with their 1-based rank."""
     if n > WINDOW_LIMIT_MAX:
-        return rank_within_groups(df, by, order, rank_col=rank_col, limit=F.lit(n))
+        ranked = rank_within_groups(df, by, order, rank_col=rank_col, limit=F.lit(n), limit_max=n)
+        return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))
     w = Window.partitionBy(*by).orderBy(*_cols(order))
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).filter(F.col(rank_col) <= n)
 
@@ -97,22 +95,19 @@ def rank_within_groups(
     if limit is not None:
         top = limit_max if limit_max is not None else df.agg(F.max(limit).alias("m")).first()["m"]
         if top is None or top <= 0:
-            return df.withColumn(rank_col, F.lit(None).cast("int")).limit(0)
+            return df.withColumn(rank_col, F.lit(None).cast("long")).limit(0)
         if top <= WINDOW_LIMIT_MAX:
             w = Window.partitionBy(*by).orderBy(*_cols(order))
-            ranked = df.withColumn(rank_col, F.row_number().over(w).cast("int"))
+            ranked = df.withColumn(rank_col, F.row_number().over(w).cast("long"))
             return ranked.filter(F.col(rank_col) <= int(top)).filter(F.col(rank_col) <= limit)
     keys = [F.col(c) for c in by]
     pos = global_positions(df, [*keys, *_cols(order)], pos_col="_pos")
     firsts = pos.groupBy(*by).agg(F.min("_pos").alias("_first"))
     for c in by:
         firsts = firsts.withColumnRenamed(c, f"_g_{c}")
-    n_groups = firsts.count()
-    if n_groups <= BROADCAST_GROUPS_MAX:
-        firsts = F.broadcast(firsts)
     cond = [pos[c].eqNullSafe(firsts[f"_g_{c}"]) for c in by]
     ranked = pos.join(firsts, on=cond, how="inner")
-    ranked = ranked.withColumn(rank_col, (F.col("_pos") - F.col("_first") + 1).cast("int"))
+    ranked = ranked.withColumn(rank_col, F.col("_pos") - F.col("_first") + 1)
     ranked = ranked.drop("_pos", "_first", *[f"_g_{c}" for c in by])
     if limit is not None:
         ranked = ranked.filter(F.col(rank_col) <= limit)

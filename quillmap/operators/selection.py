@@ -28,12 +28,6 @@ MIN_QUOTA = 10
 PRIMARY_LOOK_AHEAD_MAX = 500
 
 
-def allowed_codes(allowed: DataFrame, col: str = "code") -> list[str]:
-    """The allow-list, a fixed dictionary, as driver-side values."""
-    rows = allowed.select(col).where(F.col(col).isNotNull()).distinct().collect()
-    return sorted(r[0] for r in rows)
-
-
 def filter_categories(records: DataFrame, allowed: DataFrame, category_col: str = "primary_category") -> DataFrame:
     """Rows whose primary category is exactly on the allow-list (a semi join)."""
     codes = allowed.select(F.col("code").alias("_code")).distinct()
@@ -71,27 +65,56 @@ def request_positions(requests: DataFrame, mode: str, window: Callable[[Column],
     )
 
 
-def select_by_listing(
-    listing: DataFrame, positions: DataFrame, allowed: DataFrame
-) -> DataFrame:
+def _deepest(positions: DataFrame, col: str) -> int:
+    """The largest `col` of the request positions, a scan of the requests alone."""
+    return positions.agg(F.max(col)).first()[0] or 0
+
+
+def _with_entries(picked: DataFrame, listing: DataFrame) -> DataFrame:
+    """Picks with every listing column; texts join only the rows that were picked."""
+    return picked.join(listing.withColumnRenamed("paper_id", "_paper"), F.col("_id").eqNullSafe(F.col("_paper"))).select(
+        *picked.drop("_id").columns, *[F.col("_paper").alias(c) if c == "paper_id" else F.col(c) for c in listing.columns]
+    )
+
+
+def newest_first() -> list[Column]:
+    """Listing order: newest published first, then the smaller paper id."""
+    return [F.desc_nulls_last("published"), F.asc_nulls_first("paper_id")]
+
+
+def select_by_listing(listing: DataFrame, positions: DataFrame, allowed: DataFrame) -> DataFrame:
     """Listing rows picked for each (request, position), with their 1-based rank.
 
     Output: request_id, position, category, rank, then every listing column.
     """
-    codes = allowed_codes(allowed)
     depth = positions.groupBy("category").agg(F.max("window").alias("_depth"), F.max("quota").alias("_quota"))
-    listed = listing.select("*", F.explode(F.array_distinct(F.col("categories"))).alias("_code"))
-    listed = listed.join(depth, listed["_code"] == depth["category"], "inner").drop("category")
-    order = [F.col("published").desc_nulls_last(), F.col("paper_id").asc_nulls_first()]
-    ranked = rank_within_groups(listed, ["_code"], order, rank_col="_rank", limit=F.col("_depth"))
-    allowed_rows = ranked.where(F.col("primary_category").isin(codes)) if codes else ranked.limit(0)
-    aranked = rank_within_groups(allowed_rows, ["_code"], order, rank_col="_arank", limit=F.col("_quota"))
-    picked = aranked.join(positions, aranked["_code"] == positions["category"], "inner").where(
+    listed = listing.select(
+        "paper_id", "published", "primary_category", F.explode(F.array_distinct(F.col("categories"))).alias("category")
+    ).join(depth, "category")
+    ranked = rank_within_groups(listed, ["category"], newest_first(), "_rank", F.col("_depth"), _deepest(positions, "window"))
+    kept = filter_categories(ranked, allowed)
+    kept = rank_within_groups(kept, ["category"], newest_first(), "_arank", F.col("_quota"), _deepest(positions, "quota"))
+    picked = kept.select("category", "_rank", "_arank", F.col("paper_id").alias("_id")).join(positions, "category").where(
         (F.col("_rank") <= F.col("window")) & (F.col("_arank") <= F.col("quota"))
+    ).select("request_id", "position", "category", F.col("_arank").cast("int").alias("rank"), "_id")
+    return _with_entries(picked, listing)
+
+
+def select_strict_primary(listing: DataFrame, requests: DataFrame, allowed: DataFrame) -> DataFrame:
+    """Picks for valid 'primary' requests whose primary category is the requested code itself.
+
+    Each code takes the newest entries up to its quota from the whole listing.
+    """
+    positions = request_positions(requests, "primary", primary_window)
+    quotas = positions.groupBy("category").agg(F.max("quota").alias("_quota"))
+    listed = filter_categories(listing.select("paper_id", "published", "primary_category"), allowed).join(
+        quotas, F.col("primary_category") == F.col("category")
     )
-    return picked.select(
-        "request_id", "position", "category", F.col("_arank").cast("int").alias("rank"), *listing.columns
-    )
+    ranked = rank_within_groups(listed, ["category"], newest_first(), "rank", F.col("_quota"), _deepest(positions, "quota"))
+    picked = ranked.select("category", "rank", F.col("paper_id").alias("_id")).join(positions, "category").where(
+        F.col("rank") <= F.col("quota")
+    ).select("request_id", "position", "category", F.col("rank").cast("int"), "_id")
+    return _with_entries(picked, listing)
 
 
 def select_by_category(listing: DataFrame, requests: DataFrame, allowed: DataFrame) -> DataFrame:
@@ -147,7 +170,7 @@ def select_by_keywords(listing: DataFrame, requests: DataFrame) -> DataFrame:
     depth = positions.groupBy("_k").agg(F.max("quota").alias("_depth"))
     matched = matched.join(depth, "_k")
     order = [F.col("hits").desc(), F.col("published").desc_nulls_last(), F.col("paper_id").asc_nulls_first()]
-    ranked = rank_within_groups(matched, ["_k"], order, rank_col="rank", limit=F.col("_depth"))
+    ranked = rank_within_groups(matched, ["_k"], order, "rank", F.col("_depth"), _deepest(positions, "quota"))
     picked = ranked.join(positions, "_k").where(F.col("rank") <= F.col("quota"))
     return picked.select(
         "request_id", "position", "search_keyword", F.col("rank").cast("int"), "paper_id", F.col("hits").cast("int")

@@ -8,12 +8,16 @@ corpus, and write it with the request statistics.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quillmap.operators import cleaning, feed, requests, selection
+from quillmap.operators.ranking import first_per_key
 from quillmap.sources import papers
-from quillmap.sources.schemas import FEED_ARRIVALS
+from quillmap.sources.schemas import FEED_ARRIVALS, PAPER_RECORDS
 from quillmap.sources.storage import work_folder
 from quillmap.sources.tables import read_table, table_path
 from quillmap.streaming import feed_stream
@@ -78,8 +82,6 @@ def collected(listing_rows: DataFrame, reqs: DataFrame, allowed: DataFrame) -> D
     """Each valid category or primary request's prepared corpus, with request_id.
 
     Category mode keeps only picks whose primary category the request listed.
-    Preparation runs within each request, with selection order (position,
-    then rank) deciding which record of a title comes first.
     """
     by_cat = selection.select_by_category(listing_rows, reqs, allowed)
     own = reqs.where(F.col("valid")).select(
@@ -89,20 +91,26 @@ def collected(listing_rows: DataFrame, reqs: DataFrame, allowed: DataFrame) -> D
         F.array_contains(F.col("_requested"), F.col("primary_category"))
     ).drop("_rid", "_requested")
     by_primary = selection.select_by_primary_category(listing_rows, reqs, allowed)
-    picks = by_cat.unionByName(by_primary)
+    return prepared_picks(by_cat.unionByName(by_primary))
+
+
+def prepared_picks(picks: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Flat, clean and valid records of the picks, one per request and title, with the `extra` columns.
+
+    Selection order (position, then rank) decides which record of a title
+    comes first.
+    """
     recs = picks.select(
         "request_id", "position", "rank",
         F.col("entry_id").alias("id"), "title", "summary",
         feed.author_names(F.col("authors")).alias("authors"),
         "published", "updated",
         F.array_join(F.col("categories"), ", ").alias("categories"),
-        "primary_category", "pdf_url", "doi",
+        "primary_category", "pdf_url", "doi", *extra,
     )
     cleaned = cleaning.clean_text(recs)
     order = [F.col("position").asc(), F.col("rank").asc(), *cleaning.record_order(cleaned.drop("position", "rank"))]
-    w = Window.partitionBy("request_id", "title").orderBy(*order)
-    firsts = cleaned.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    return cleaning.filter_valid(firsts).select(*CORPUS_COLUMNS)
+    return cleaning.filter_valid(first_per_key(cleaned, ["request_id", "title"], order)).select(*CORPUS_COLUMNS, *extra)
 
 
 def collect_corpus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -111,9 +119,88 @@ def collect_corpus(spark: SparkSession, folder: str, out: str | None = None) ->
     return read_corpora(spark, paths["corpus"])
 
 
-def read_corpora(spark: SparkSession, path: str) -> DataFrame:
-    """The corpora of all requests, one folder for each."""
-    return spark.read.parquet(path).withColumn("request_id", F.col("request_id").cast("long")).select(*CORPUS_COLUMNS)
+def read_corpora(spark: SparkSession, path: str, extra: Sequence[str] = ()) -> DataFrame:
+    """The corpora of all requests, one folder for each; no rows if no request found a paper."""
+    fields = [PAPER_RECORDS[c] for c in (*feed.FLAT_COLUMNS, *extra)]
+    schema = T.StructType([T.StructField("request_id", T.LongType()), *fields])
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def write_collection(reqs: DataFrame, corpus_rows: DataFrame, out: str, extra: Sequence[str] = ()) -> dict[str, str]:
+    """Write validated requests and their corpora under `out`, replacing earlier contents.
+
+    Writes valid and rejected requests, one corpus folder per request, and the
+    run log, in which requests with an empty corpus are marked failed.
+    """
+    paths = {
+        "valid_requests": f"{out}/requests/valid",
+        "rejected_requests": f"{out}/requests/rejected",
+        "corpus": f"{out}/corpus",
+        "run_log": f"{out}/run_log",
+    }
+    papers.write_records(reqs.where(F.col("valid")), paths["valid_requests"], mode="overwrite")
+    papers.write_records(reqs.where(~F.col("valid")), paths["rejected_requests"], mode="overwrite")
+    by_request = corpus_rows.hint("rebalance", F.col("request_id"))  # few files for a request, several for a large one
+    papers.write_records(by_request, paths["corpus"], mode="overwrite", partition_by=("request_id",))
+    counts = read_corpora(reqs.sparkSession, paths["corpus"], extra).groupBy("request_id").agg(
+        F.count(F.lit(1)).cast("long").alias("papers"))
+    log = reqs.where(F.col("valid")).select("request_id").join(counts, "request_id", "left").select(
+        "request_id", F.coalesce("papers", F.lit(0)).alias("papers"),
+        F.when(F.col("papers") > 0, F.lit("completed")).otherwise(F.lit("failed")).alias("status"),
+    )
+    papers.write_records(log, paths["run_log"], mode="overwrite")
+    return paths
+
+
+def collect_strict_primary_corpus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Collect, per primary request, only papers whose primary category it asked for, and return the written corpora."""
+    reqs = validated_requests(spark, folder).where(F.col("mode") == "primary")
+    picks = selection.select_strict_primary(listing(spark, folder), reqs, read_table(spark, folder, "allowed_categories"))
+    paths = write_collection(reqs, prepared_picks(picks), out or work_folder(spark, "strict-collection"))
+    return read_corpora(spark, paths["corpus"])
+
+
+def collect_keyword_corpus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Collect the most relevant papers for each phrase of the keyword requests and return the written corpora."""
+    asked = read_table(spark, folder, "keyword_requests").withColumns({
+        "mode": F.lit(requests.KEYWORD_MODE), "categories": F.lit(None).cast("array<string>")})
+    reqs = requests.validate_collection_requests(asked)
+    entries = listing(spark, folder)
+    picks = selection.select_by_keywords(entries, reqs).join(entries, "paper_id")
+    extra = ["search_keyword"]
+    paths = write_collection(reqs, prepared_picks(picks, extra), out or work_folder(spark, "keyword-collection"), extra)
+    return read_corpora(spark, paths["corpus"], extra)
+
+
+def resume_collection(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run unfinished harvests again and return each one's papers: those kept and those added."""
+    paths = resume_collection_job(
+        read_table(spark, folder, "harvest_batches"), read_table(spark, folder, "feed_entries"),
+        out or work_folder(spark, "resumed"))
+    return spark.read.parquet(paths["papers"])
+
+
+def resume_collection_job(batches: DataFrame, entries: DataFrame, out: str) -> dict[str, str]:
+    """Resume the pending harvests of `batches` and write what to add to both tables under `out`.
+
+    `entries` holds the missing feed entries, landed under new harvest ids;
+    `batches` holds one completed batch for each resumed harvest, so that
+    nothing is pending once they are added; `papers` lists each harvest's papers.
+    """
+    spark = batches.sparkSession
+    paths = {name: f"{out}/{name}" for name in ("papers", "entries", "batches")}
+    newest = feed.latest_entries(entries)
+    papers.write_records(requests.resumed_papers(batches, entries, newest), paths["papers"], mode="overwrite")
+    found = spark.read.parquet(paths["papers"])
+    papers.write_records(requests.completed_batches(batches, found), paths["batches"], mode="overwrite")
+    done = spark.read.parquet(paths["batches"])
+    added = found.where(~F.col("kept")).join(
+        done.select("request_id", "category", F.col("harvest_id").alias("_harvest"), F.col("finished_at").alias("_at")),
+        ["request_id", "category"],
+    ).select("paper_id", "_harvest", "_at", F.col("category").alias("_code")).join(newest, "paper_id").withColumns({
+        "harvest_id": F.col("_harvest"), "fetched_at": F.col("_at"), "query_category": F.col("_code")})
+    papers.write_records(added.select(*entries.columns), paths["entries"], mode="overwrite")
+    return paths
 
 
 def collection_stats_of(corpus_rows: DataFrame, reqs: DataFrame) -> DataFrame:
@@ -144,35 +231,11 @@ def collection_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collect_corpus_job(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
-    """Run the collection job and write its outputs under `out`.
-
-    Writes: valid and rejected requests, one corpus folder per request
-    (partitioned by request_id), the run log (requests with an empty corpus
-    marked failed) and the per-request statistics.  Earlier contents of these
-    folders are replaced.
-    """
+    """Run the collection job for category and primary requests and write its outputs and statistics under `out`."""
     reqs = validated_requests(spark, folder)
     corpus_rows = collected(listing(spark, folder), reqs, read_table(spark, folder, "allowed_categories"))
-    paths = {
-        "valid_requests": f"{out}/requests/valid",
-        "rejected_requests": f"{out}/requests/rejected",
-        "corpus": f"{out}/corpus",
-        "run_log": f"{out}/run_log",
-        "stats": f"{out}/collection_stats",
-    }
-    papers.write_records(reqs.where(F.col("valid")), paths["valid_requests"], mode="overwrite")
-    papers.write_records(reqs.where(~F.col("valid")), paths["rejected_requests"], mode="overwrite")
-    papers.write_records(corpus_rows, paths["corpus"], mode="overwrite", partition_by=("request_id",))
-    written = read_corpora(spark, paths["corpus"])
-    counts = written.groupBy("request_id").agg(F.count(F.lit(1)).cast("long").alias("papers"))
-    log = reqs.where(F.col("valid") & F.col("mode").isin("category", "primary")).select("request_id").join(
-        counts, "request_id", "left"
-    ).select(
-        "request_id", F.coalesce("papers", F.lit(0)).alias("papers"),
-        F.when(F.coalesce("papers", F.lit(0)) > 0, F.lit("completed")).otherwise(F.lit("failed")).alias("status"),
-    )
-    papers.write_records(log, paths["run_log"], mode="overwrite")
-    papers.write_records(collection_stats_of(written, reqs), paths["stats"], mode="overwrite")
+    paths = write_collection(reqs, corpus_rows, out) | {"stats": f"{out}/collection_stats"}
+    papers.write_records(collection_stats_of(read_corpora(spark, paths["corpus"]), reqs), paths["stats"], mode="overwrite")
     return paths
 
 

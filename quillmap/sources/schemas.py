@@ -55,6 +55,8 @@ COLLECTION_REQUESTS = T.StructType([
     T.StructField("max_results", T.IntegerType()),
 ])
 
+KEYWORD_REQUESTS = T.StructType([f for f in COLLECTION_REQUESTS.fields if f.name not in ("mode", "categories")])
+
 HARVEST_BATCHES = T.StructType([
     T.StructField("harvest_id", T.LongType()),
     T.StructField("request_id", T.LongType()),
@@ -95,6 +97,7 @@ TABLES = {
     "feed_arrivals": FEED_ARRIVALS,
     "paper_records": PAPER_RECORDS,
     "collection_requests": COLLECTION_REQUESTS,
+    "keyword_requests": KEYWORD_REQUESTS,
     "harvest_batches": HARVEST_BATCHES,
     "browse_requests": BROWSE_REQUESTS,
     "category_labels": CATEGORY_LABELS,
