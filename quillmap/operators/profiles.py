@@ -12,12 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillmap.functions.text import words_of
 from quillmap.operators.ranking import top_n_per_group
 
 TOP_WORDS = 10
 TOP_CATEGORIES = 5
 SAMPLE_TITLES = 3
 
+EXPORTED_WORD_LETTERS = 4
+OUTLIER_SHARE = 15.0
+
 
 def cluster_sizes(df: DataFrame, cluster_col: str = "cluster") -> DataFrame:
     """(cluster, size, percentage) per non-empty cluster; percentage unrounded.
@@ -154,3 +158,21 @@ def cluster_profiles(
         "outlier_count",
         "category_diversity",
     )
+
+
+def exported_profiles(results: DataFrame) -> DataFrame:
+    """One profile per cluster of exported results, which hold text but no tokens, distances or outlier flags.
+
+    Words are those of `combined_text` with four letters or more, stop words
+    included. `maybe_outliers` guesses that the highest cluster holds the
+    outliers if it has less than 15 % of the rows; a small real cluster looks
+    the same.
+    """
+    words = results.withColumn("_words", words_of("combined_text", EXPORTED_WORD_LETTERS))
+    names = results.groupBy("cluster").agg(F.max("cluster_name").alias("cluster_name"))
+    highest = F.max("cluster").over(Window.partitionBy())
+    return cluster_profiles(words, words_col="_words").join(names, "cluster").select(
+        "cluster", "cluster_name", "size", "percentage", "top_words", "top_categories", "sample_titles",
+        "dominant_category", "homogeneity", "category_diversity",
+        ((F.col("cluster") == highest) & (F.col("percentage") < OUTLIER_SHARE)).alias("maybe_outliers"),
+    )

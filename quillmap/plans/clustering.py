@@ -16,17 +16,29 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml.feature import IDFModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillmap.functions.vectors import sparse_parts
+from quillmap.operators import cleaning, feed, kmeans, naming, outliers, profiles, quality, requests, stats
 from quillmap.operators import features as feat
-from quillmap.operators import kmeans, naming, outliers, profiles, quality, stats
+from quillmap.plans import collection
 from quillmap.plans.corpus import corpus
 from quillmap.plans.features import stop_words
 from quillmap.sources import papers, report
+from quillmap.sources.schemas import TABLES
 from quillmap.sources.storage import work_folder
 from quillmap.sources.tables import read_table
 
+# The categories collected when a run names none.
+DEFAULT_CATEGORIES = [
+    "cs.AI", "cs.ML", "cs.LG", "cs.CV", "cs.CL", "cs.NE", "cs.IR", "cs.RO", "cs.CR", "cs.DB", "cs.SE", "cs.DS", "cs.DC",
+    "math.ST", "math.PR", "math.OC", "math.NA", "stat.ML", "stat.ME", "physics.data-an", "physics.comp-ph",
+    "cond-mat.stat-mech", "cond-mat.soft", "q-bio.QM", "q-bio.MN", "q-bio.CB", "q-bio.BM", "econ.EM", "econ.TH", "econ.GN",
+]
+DEFAULT_CORPUS_SIZE = 5000
+
 
 @dataclass
 class ClusteringRun:
@@ -65,7 +77,8 @@ def run_clustering(
         sweep = None
         if k is None:
             sweep = quality.sweep_k(rows, num_features, k_range, seed=sweep_seed)
-            sweep = sweep.persist()
+            papers.write_records(sweep, f"{out}/sweep", mode="overwrite")
+            sweep = spark.read.parquet(f"{out}/sweep")
             k = int(quality.choose_k(sweep).first()["k"])
         fit = kmeans.fit_kmeans(rows, k, num_features, max_iter=max_iter, seed=seed)
         centres = {i: c for i, c in enumerate(fit.centres)}
@@ -108,6 +121,81 @@ def run_clustering(
     )
 
 
+def cluster_corpus_summary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run the clustering job with k chosen by the sweep; return each cluster's profile with the run's scores."""
+    run = run_clustering(
+        spark, corpus(spark, folder), stop_words(spark, folder), read_table(spark, folder, "category_labels"),
+        out or work_folder(spark, "clustering"), k=None)
+    composite = quality.choose_k(run.sweep).first()["composite"]
+    names = run.results.groupBy("cluster").agg(F.max("cluster_name").alias("cluster_name"))
+    scores = run.summary.select(
+        "cluster", "k", F.lit(composite).alias("composite"), "silhouette", "total_papers", "coefficient_variation",
+        "balance_score", "is_balanced")
+    return scores.join(names, "cluster").join(run.profiles, "cluster").select(
+        *[c for c in scores.columns if c != "cluster"], "cluster", "cluster_name", "size", "percentage", "top_words",
+        "top_categories", "sample_titles", "dominant_category", "homogeneity", "category_diversity", "avg_distance",
+        "outlier_count")
+
+
+def collect_and_cluster(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Collect the default corpus from the feed, cluster it in five and return the labelled papers.
+
+    Writes the corpus, the results and the report under `out`; fails when no
+    paper is collected.
+    """
+    out = out or work_folder(spark, "collect-and-cluster")
+    asked = spark.createDataFrame(
+        [(0, None, "category", DEFAULT_CATEGORIES, None, DEFAULT_CORPUS_SIZE)], TABLES["collection_requests"])
+    reqs = requests.validate_collection_requests(asked)
+    collected = collection.collected(
+        collection.listing(spark, folder), reqs, read_table(spark, folder, "allowed_categories"))
+    paths = collection.write_collection(reqs, collected, f"{out}/collection")
+    papers_found = collection.read_corpora(spark, paths["corpus"]).drop("request_id")
+    if papers_found.isEmpty():
+        raise ValueError("no paper of the default categories in the feed")
+    run = run_clustering(
+        spark, papers_found, stop_words(spark, folder), read_table(spark, folder, "category_labels"), f"{out}/clusters", k=5)
+    return run.results.select("id", "title", "published", "primary_category", "cluster", "cluster_name")
+
+
+def save_model(spark: SparkSession, folder: str, path: str, k: int = 5, rounds: int = 3) -> None:
+    """Fit k-means from fixed starting centres on the corpus and save its IDF model and centres, replacing earlier ones."""
+    f = feat.tfidf(corpus(spark, folder), stop_words(spark, folder))
+    rows = f.rows.select("title", "indices", "values").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        start = kmeans.start_centres(rows, k, [F.col("title").asc()], f.num_features)
+        centres = kmeans.lloyd_rounds(rows, start, rounds, f.num_features)
+    finally:
+        rows.unpersist()
+        f.release()
+    f.idf.write().overwrite().save(f"{path}/idf")
+    papers.write_records(kmeans.centres_frame(spark, centres), f"{path}/centres", mode="overwrite")
+
+
+def label_papers(records: DataFrame, stop_word_list: Sequence[str], path: str) -> DataFrame:
+    """Add `cluster` and `sq_distance` to records by the model saved under `path`.
+
+    Every record is labelled on its own; one without known words is the zero vector.
+    """
+    spark = records.sparkSession
+    idf = IDFModel.load(f"{path}/idf")
+    centres = [r["center"] for r in spark.read.parquet(f"{path}/centres").orderBy("cluster").collect()]
+    tokens = feat.with_tokens(cleaning.clean_text(records), stop_word_list)
+    vectors = idf.transform(feat.term_frequencies(tokens, num_features=idf.idf.size))
+    parts = sparse_parts("features")
+    return kmeans.assign_nearest(
+        vectors.withColumns({"indices": parts["indices"], "values": parts["values"]}), centres, digits=9)
+
+
+def label_new_papers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Put the newest version of each newly arrived paper into the clusters of the saved model."""
+    path = out or work_folder(spark, "model")
+    save_model(spark, folder, path)
+    arrived = read_table(spark, folder, "feed_arrivals").where(F.col("entry_id").rlike(feed.VERSION_SUFFIX))
+    labelled = label_papers(feed.latest_entries(arrived), stop_words(spark, folder), path)
+    return labelled.select("paper_id", "entry_id", F.col("cluster").cast("int"), F.col("sq_distance").cast("double"))
+
+
 def cluster_corpus(spark: SparkSession, folder: str, out: str | None = None, k: int | None = None) -> DataFrame:
     """Prepare the folder's paper records, choose k by a sweep unless given, cluster and return the exported results."""
     run = run_clustering(
