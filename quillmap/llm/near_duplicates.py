@@ -7,18 +7,19 @@ the documents with which it shares the longest signature prefix: a long one
 where many documents are alike, a short one elsewhere.  Candidates are confirmed
 on their full shingle sets, and confirmed links are joined into groups.
 
-The number of candidates is linear in the number of documents however large a
-group of copies is, and an order is dealt out by ranges that split such groups.
+The nearest neighbours come first and link most copies.  A second, wider search
+then pairs only documents whose groups still differ, so that a large group costs
+little and a rare link into it is found all the same.  An order is dealt out by
+ranges, which split large groups.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillmap.llm.components import connected_components
@@ -28,18 +29,19 @@ from quillmap.sources.storage import stored
 VALUES = 64  # hash functions of a signature
 ORDERS = 16  # each starts at another value
 DEPTH = 8  # values that an order compares
-NEIGHBOURS = 40  # on each side
+NEAREST = 3  # neighbours on each side that the first search compares
+REACH = 40  # the same for the search between groups
 #: Of 64 one-bit digests, documents with a similarity of 0.8 differ in 6.4 on average, 2.4 being the standard deviation.
 MOST_BITS = 18
+PARITIES = 256  # bits that tell whether a set has an odd number of shingles in each of as many parts
 
 MULTIPLIERS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 ROWS_AT_ONCE = 500
-FIRST_TRIED = 8  # of a document's candidates, before those that are still needed
 MAP_BITS = 1 << 24  # of the map that tells which documents have candidates
 
 
-def _sketches(texts: pa.Array, words: int) -> Iterator[tuple[int, int, int, bytes, int]]:
-    """Per text: set size, two checksums of the set, signature (16 bits a value) and one-bit digest."""
+def _sketches(texts: pa.Array, words: int) -> Iterator[tuple[int, int, int, bytes, bytes]]:
+    """Per text: set size, two checksums of the set, signature (16 bits a value) and digest (a bit a value, then parities)."""
     values, offsets = shingle_sets(texts, words)
     sizes = np.diff(offsets)
     full = np.flatnonzero(sizes)
@@ -49,11 +51,13 @@ def _sketches(texts: pa.Array, words: int) -> Iterator[tuple[int, int, int, byte
         mixed = np.add.reduceat(mix(values ^ np.uint64(0x5555555555555555)), at).view(np.int64)
         least = mix(np.stack([np.minimum.reduceat(values * m, at) for m in MULTIPLIERS], axis=1))
         signatures = (least >> np.uint64(48)).astype(">u2")
-        bits = np.packbits((least & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)[:, 0]
+        part = np.repeat(np.arange(len(full)), sizes[full]) * PARITIES + (values >> np.uint64(56)).astype(np.int64)
+        odd = np.bincount(part, minlength=len(full) * PARITIES).reshape(-1, PARITIES) & 1
+        digests = np.packbits(np.concatenate([least & np.uint64(1), odd.astype(np.uint64)], axis=1).astype(np.uint8), axis=1)
     found = {int(r): i for i, r in enumerate(full)}
     for row, size in enumerate(sizes.tolist()):
         i = found.get(row)
-        yield (0, 0, 0, b"", 0) if i is None else (size, int(sums[i]), int(mixed[i]), signatures[i].tobytes(), int(bits[i]))
+        yield (0, 0, 0, b"", b"") if i is None else (size, int(sums[i]), int(mixed[i]), signatures[i].tobytes(), digests[i].tobytes())
 
 
 def _signatures(documents: DataFrame, words: int) -> DataFrame:
@@ -62,88 +66,104 @@ def _signatures(documents: DataFrame, words: int) -> DataFrame:
             for low in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(low, ROWS_AT_ONCE)
                 columns = zip(*_sketches(batch.column(1), words), strict=True)
-                types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-                    ["doc_id", "n_shingles", "sum1", "sum2", "signature", "bits"])
+                    ["doc_id", "n_shingles", "sum1", "sum2", "signature", "digest"])
 
     return documents.mapInArrow(
-        sign, "doc_id long, n_shingles long, sum1 long, sum2 long, signature binary, bits long")
+        sign, "doc_id long, n_shingles long, sum1 long, sum2 long, signature binary, digest binary")
 
 
-def _neighbours(rows: Iterable[tuple]) -> Iterator[tuple]:
-    """Candidate pairs among rows (tree, key, tie, id, bits, part) in order; rows of one part are paired only once."""
-    near: deque[tuple] = deque(maxlen=NEIGHBOURS)
-    for row in rows:
-        tree, key, _, a, bits, part = row
-        for other in near:
-            if other[0] == tree and other[1][:2] == key[:2] and other[3] != a and (part is None or part != other[5]):
-                distance = ((bits ^ other[4]) & 0xFFFFFFFFFFFFFFFF).bit_count()
-                if distance <= MOST_BITS:
-                    yield min(a, other[3]), max(a, other[3]), distance
-        near.append(row)
+ROW = np.dtype([("part", "i4"), ("nth", "i8"), ("run", "i8"), ("id", "i8"), ("component", "i8"), ("n_shingles", "i8"),
+                ("digest", "u8", (VALUES + PARITIES) // 64)])
+ROW_TYPE = "part int, nth long, run long, id long, component long, n_shingles long, digest binary"
 
 
-SORTED = "tree int, key binary, tie long, id long, bits long, part int"
+def _rows(batch: pa.RecordBatch) -> np.ndarray:
+    rows = np.zeros(batch.num_rows, dtype=ROW)
+    for name in batch.schema.names:
+        column = batch.column(name)
+        rows[name] = np.frombuffer(b"".join(column.to_pylist()), dtype="u8").reshape(len(rows), -1) if name == "digest" else column.to_numpy()
+    return rows
 
 
-def candidates(signatures: DataFrame) -> DataFrame:
-    """(a, b, distance): pairs of ids, a < b, that are neighbours in one of the orders.
+def _may_link(x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
+    """Whether pairs of rows can be similar enough, by their digests.
 
-    `signatures` has id, signature and bits.  `distance` counts differing
-    one-bit digests.  Neighbours on both sides of a partition's edge are found
-    from the few rows next to each edge.
+    Every shingle that only one of two sets has changes one parity, so sets
+    differ in at least as many shingles as in parities.
+    """
+    differing = np.bitwise_count(x["digest"] ^ y["digest"]).astype(np.int64)
+    odd = differing[:, 1:].sum(axis=1)
+    return (differing[:, 0] <= MOST_BITS) & ((100 + percent) * odd <= (100 - percent) * (x["n_shingles"] + y["n_shingles"]))
+
+
+def _pairs(rows: np.ndarray, reach: int, percent: int, known: int = 0, across: bool = False) -> np.ndarray:
+    """Pairs (a, b), a < b, of likely links among ordered rows that lie at most `reach` apart.
+
+    Both rows have the same first value and different components.  Pairs within
+    the first `known` rows are left out.  `across` tells whether the rows come
+    from different partitions or from the same one.
+    """
+    found = [np.zeros((0, 2), dtype=np.int64)]
+    for apart in range(1, min(reach, len(rows) - 1) + 1):
+        at = max(apart, known)
+        x, y = rows[at - apart: len(rows) - apart], rows[at:]
+        near = np.flatnonzero((x["run"] == y["run"]) & (x["component"] != y["component"]) & ((x["part"] != y["part"]) == across))
+        near = near[_may_link(x[near], y[near], percent)]
+        found.append(np.sort(np.stack([x["id"][near], y["id"][near]], axis=1), axis=1))
+    return np.concatenate(found)
+
+
+def candidates(signatures: DataFrame, reach: int, percent: int) -> DataFrame:
+    """(a, b): pairs of ids, a < b, of different components that are neighbours in one of the orders.
+
+    `signatures` has id, component, n_shingles, signature and digest.
+    Neighbours on both sides of a partition's edge are found from the few rows
+    next to each edge.
     """
     doubled = F.concat("signature", "signature")
-    orders = signatures.select("id", "bits", doubled.alias("s"), F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
+    carried = ["id", "component", "n_shingles", "digest"]
+    orders = signatures.select(*carried, doubled.alias("s"), F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
     rows = orders.select(
         "tree", F.expr(f"substring(s, tree * {2 * VALUES // ORDERS} + 1, {2 * DEPTH})").alias("key"),
-        F.xxhash64("id", "tree").alias("tie"), "id", "bits")
+        F.xxhash64("id", "tree").alias("tie"), *carried)
     ordered = rows.repartitionByRange("tree", "key", "tie").sortWithinPartitions("tree", "key", "tie")
+    first_value = F.conv(F.hex(F.substring("key", 1, 2)), 16, 10).cast("long")
+    ordered = ordered.select((F.col("tree") * 65536 + first_value).alias("run"), *carried)
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, first, last = TaskContext.get().partitionId(), [], deque(maxlen=NEIGHBOURS)
-
-        def seen() -> Iterator[tuple]:
-            for batch in batches:
-                for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    if len(first) < NEIGHBOURS:
-                        first.append((*row, part))
-                    else:
-                        last.append((*row, part))
-                    yield (*row, None)
-
-        found = []
-        for pair in _neighbours(seen()):
-            found.append(pair)
-            if len(found) == 10_000:
-                yield _pair_batch(found, [])
-                found = []
-        yield _pair_batch(found, [*first, *last])
+        part, n = TaskContext.get().partitionId(), 0
+        edge = last = np.zeros(0, dtype=ROW)
+        for batch in batches:
+            rows = _rows(batch)
+            rows["part"], rows["nth"] = part, np.arange(n, n + len(rows))
+            n += len(rows)
+            edge = np.concatenate([edge, rows[: reach - len(edge)]])
+            rows = np.concatenate([last, rows])
+            yield _pair_batch(_pairs(rows, reach, percent, known=len(last)), edge[:0])
+            last = rows[-reach:]
+        yield _pair_batch(np.zeros((0, 2), dtype=np.int64), np.concatenate([edge, last[last["nth"] >= len(edge)]]))
 
-    found = stored(ordered.mapInArrow(pairs, f"a long, b long, distance int, edge struct<{SORTED.replace(' ', ': ').replace(',: ', ', ')}>"),
-                   "neighbours")
+    found = stored(ordered.mapInArrow(within, f"a long, b long, edge struct<{ROW_TYPE}>"), "neighbours")
 
     def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
-        yield _pair_batch(list(_neighbours(rows)), []).select(["a", "b", "distance"])
+        rows = np.concatenate([np.zeros(0, dtype=ROW), *map(_rows, batches)])
+        yield _pair_batch(_pairs(rows, reach, percent, across=True), rows[:0]).select(["a", "b"])
 
-    edges = found.where("edge is not null").select("edge.*").coalesce(1).sortWithinPartitions("tree", "key", "tie")
-    return found.where("edge is null").select("a", "b", "distance").unionByName(
-        edges.mapInArrow(across, "a long, b long, distance int")).distinct()
+    edges = found.where("edge is not null").select("edge.*").coalesce(1).sortWithinPartitions("part", "nth")
+    return found.where("edge is null").select("a", "b").unionByName(edges.mapInArrow(across, "a long, b long")).distinct()
 
 
-def _pair_batch(pairs: list[tuple], edges: list[tuple]) -> pa.RecordBatch:
-    edge = pa.struct([("tree", pa.int32()), ("key", pa.binary()), ("tie", pa.int64()), ("id", pa.int64()),
-                      ("bits", pa.int64()), ("part", pa.int32())])
-    names = [f.name for f in edge]
-    columns = [[p[i] for p in pairs] + [None] * len(edges) for i in range(3)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int32()),
-         pa.array([None] * len(pairs) + [dict(zip(names, e, strict=True)) for e in edges], edge)],
-        ["a", "b", "distance", "edge"])
+def _pair_batch(pairs: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
+    """A batch of pairs without an edge row, then of edge rows without a pair."""
+    a, b = (pa.concat_arrays([pa.array(pairs[:, i]), pa.nulls(len(edges), pa.int64())]) for i in (0, 1))
+    numbers = [pa.array(np.ascontiguousarray(edges[n])) for n in ROW.names[:-1]]
+    rows = pa.StructArray.from_arrays([*numbers, pa.array([d.tobytes() for d in edges["digest"]], pa.binary())], ROW.names)
+    return pa.RecordBatch.from_arrays([a, b, pa.concat_arrays([pa.nulls(len(pairs), rows.type), rows])], ["a", "b", "edge"])
 
 
 def shingle_table(documents: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
@@ -194,19 +214,11 @@ def confirmed(shingles: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     shingles = shingles.hint("merge")
-    sided = pairs.select("a", "b").join(shingles.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+    sided = pairs.join(shingles.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
     sided = sided.join(shingles.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
     return sided.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def _between_groups(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """The pairs whose ends are not yet connected by links; for the others, a link would change nothing."""
-    groups = connected_components(links)
-    first, second = (groups.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}")) for side in ("a", "b"))
-    return pairs.join(first, "a", "left").join(second, "b", "left").where(
-        "coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b", "distance")
-
-
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every document with a `doc_id` and a `text`.
 
@@ -223,17 +235,16 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     known = signed.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "sum1", "sum2"]
     classes = stored(known.groupBy(*same).agg(
-        F.min("doc_id").alias("id"), F.min("signature").alias("signature"), F.min("bits").alias("bits")), "classes")
-
-    near = stored(candidates(classes), "candidates")
-    shingles = shingle_table(documents.where("doc_id is not null"), near, words)
-    best = near.groupBy("b").agg(F.min(F.struct("distance", "a")).alias("best")).select("best.a", "b")
-    links = stored(confirmed(shingles, best, percent), "links")
-    nearest = F.row_number().over(Window.partitionBy("b").orderBy("distance", "a"))
-    likely = stored(_between_groups(near, links).withColumn("nth", nearest).where(F.col("nth") <= FIRST_TRIED), "likely-pairs")
-    links = stored(links.unionByName(confirmed(shingles, likely, percent)), "links")
-    rest = stored(_between_groups(near, links).join(likely, ["a", "b"], "left_anti"), "other-pairs")
-    links = links.unionByName(confirmed(shingles, rest, percent))
+        F.min("doc_id").alias("id"), F.min("signature").alias("signature"), F.min("digest").alias("digest")), "classes")
+
+    def linked(signatures: DataFrame, reach: int) -> DataFrame:
+        pairs = stored(candidates(signatures, reach, percent), "candidates")
+        shingles = shingle_table(documents.where("doc_id is not null"), pairs, words)
+        return stored(confirmed(shingles, pairs, percent), "links")
+
+    links = linked(classes.withColumn("component", F.col("id")), NEAREST)
+    grouped = classes.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    links = links.unionByName(linked(grouped, REACH))
 
     groups = connected_components(links)
     named = classes.join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
