@@ -242,11 +242,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         shingles = shingle_table(documents.where("doc_id is not null"), pairs, words)
         return stored(confirmed(shingles, pairs, percent), "links")
 
-    links = linked(classes.withColumn("component", F.col("id")), NEAREST)
-    grouped = classes.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    links = links.unionByName(linked(grouped, REACH))
-
-    groups = connected_components(links)
+    groups = connected_components(linked(classes.withColumn("component", F.col("id")), NEAREST))
+    grouped = classes.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    links = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    groups = connected_components(links.unionByName(linked(grouped, REACH)))
     named = classes.join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
     result = signed.join(named, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
