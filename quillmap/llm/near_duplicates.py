@@ -11,6 +11,11 @@ The nearest neighbours come first and link most copies.  A second, wider search
 then pairs only documents whose groups still differ, so that a large group costs
 little and a rare link into it is found all the same.  An order is dealt out by
 ranges, which split large groups.
+
+Where more documents share a hash value than the second search compares, as
+pages with the same boilerplate do, a link can lie outside its reach in every
+order.  Links that such documents still miss are found exactly: two sets that
+are similar enough share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -32,12 +37,15 @@ DEPTH = 8  # values that an order compares
 NEAREST = 3  # neighbours on each side that the first search compares
 REACH = 40  # the same for the search between groups
 #: Of 64 one-bit digests, documents with a similarity of 0.8 differ in 6.4 on average, 2.4 being the standard deviation.
-MOST_BITS = 18
+MOST_BITS = 22
 PARITIES = 256  # bits that tell whether a set has an odd number of shingles in each of as many parts
 
 MULTIPLIERS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 ROWS_AT_ONCE = 500
 MAP_BITS = 1 << 24  # of the map that tells which documents have candidates
+MISSED = 1e-6  # chance of a link to be missed, above which a document's links are searched for exactly
+COUNTER_BITS = 22  # leading bits of a shingle that choose the counter of its frequency
+HOLDERS = 1000  # about as many documents with a frequent shingle are compared in one place
 
 
 def _sketches(texts: pa.Array, words: int) -> Iterator[tuple[int, int, int, bytes, bytes]]:
@@ -96,7 +104,8 @@ def _may_link(x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
     """
     differing = np.bitwise_count(x["digest"] ^ y["digest"]).astype(np.int64)
     odd = differing[:, 1:].sum(axis=1)
-    return (differing[:, 0] <= MOST_BITS) & ((100 + percent) * odd <= (100 - percent) * (x["n_shingles"] + y["n_shingles"]))
+    sizes = np.sort(np.stack([x["n_shingles"], y["n_shingles"]]), axis=0)
+    return (100 * sizes[0] >= percent * sizes[1]) & (differing[:, 0] <= MOST_BITS) & ((100 + percent) * odd <= (100 - percent) * (x["n_shingles"] + y["n_shingles"]))
 
 
 def _pairs(rows: np.ndarray, reach: int, percent: int, known: int = 0, across: bool = False) -> np.ndarray:
@@ -219,6 +228,106 @@ def confirmed(shingles: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return sided.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
+def crowded(signatures: DataFrame, reach: int, percent: int) -> DataFrame:
+    """(id, component) of the documents of which the search with `reach` may have missed a link.
+
+    An order is clear for a document that shares its first value with no more
+    than `reach` others, as all of them are compared.  A link is missed only if
+    its documents share the first value in no clear order, and each order has
+    them share it with a probability of their similarity.
+    """
+    step = VALUES // ORDERS
+    firsts = [F.conv(F.hex(F.substring("signature", 2 * step * tree + 1, 2)), 16, 10).cast("int") + 65536 * tree for tree in range(ORDERS)]
+    runs = signatures.select(F.explode(F.array(*firsts)).alias("run")).groupBy("run").count().where(F.col("count") > reach + 1)
+    full = np.zeros(65536 * ORDERS, dtype=bool)
+    full[runs.select("run").toArrow().column(0).to_numpy()] = True
+    full = signatures.sparkSession.sparkContext.broadcast(full)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype=">u2").reshape(-1, VALUES)[:, ::step]
+            clear = (~full.value[values.astype(np.int64) + 65536 * np.arange(ORDERS)]).sum(axis=1)
+            found = (1 - percent / 100) ** clear > MISSED
+            yield batch.select(["id", "component"]).filter(pa.array(found))
+
+    return signatures.select("id", "component", "signature").mapInArrow(choose, "id long, component long").distinct()
+
+
+def _sets(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in batch.column("shingles")]
+
+
+def _frequencies(sets: DataFrame) -> np.ndarray:
+    """How many documents hold the shingles of each counter; negative if all of them are of one component."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = _sets(batch)
+            if not values:
+                continue
+            slots = (np.concatenate(values) >> np.uint64(64 - COUNTER_BITS)).astype(np.int32)
+            components = np.repeat(batch.column("component").to_numpy(), [len(v) for v in values])
+            order = np.argsort(slots, kind="stable")
+            slots, components = slots[order], components[order]
+            at = np.flatnonzero(np.diff(slots, prepend=-1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(slots[at]), pa.array(np.diff(at, append=len(slots))), pa.array(np.minimum.reduceat(components, at)),
+                 pa.array(np.maximum.reduceat(components, at))], ["slot", "n", "low", "high"])
+
+    counts = sets.select("component", "shingles").mapInArrow(count, "slot int, n long, low long, high long").groupBy("slot").agg(
+        F.least(F.sum("n"), F.lit(2**31 - 1)).cast("int").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+    counts = counts.where("n > 1").select("slot", F.when(F.col("low") == F.col("high"), -F.col("n")).otherwise(F.col("n")).alias("n")).toArrow()
+    frequencies = np.full(1 << COUNTER_BITS, -1, dtype=np.int32)
+    frequencies[counts.column(0).to_numpy()] = counts.column(1).to_numpy()
+    return frequencies
+
+
+def rare_shingle_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): all pairs of ids, a < b, of different components that can be similar enough, and few others.
+
+    `sets` has id, component and shingles.  All sets are put in the same order,
+    rare shingles first.  If x and y, x not the larger, have the least
+    intersection that `percent` asks for, their first common shingle comes so
+    early that the rest of both sets can still hold that many: in x within the
+    first `early` places, in y within the first `late` ones.
+    """
+    frequencies = sets.sparkSession.sparkContext.broadcast(_frequencies(sets))
+    parities = [f"parity{i}" for i in range(PARITIES // 64)]
+    names = ["shingle", "id", "component", "size", "place", "early", "parts", *parities]
+
+    def first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for low in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch, found = whole.slice(low, ROWS_AT_ONCE), []
+                for id_, component, v in zip(batch.column("id").to_pylist(), batch.column("component").to_pylist(), _sets(batch), strict=True):
+                    n = len(v)
+                    counts = frequencies.value[v >> np.uint64(64 - COUNTER_BITS)]
+                    early, late = n + 1 + -2 * percent * n // (100 + percent), n + 1 + -percent * n // 100
+                    order = np.lexsort((v, np.abs(counts)))[:late]
+                    places = np.flatnonzero(counts[order] > 0)
+                    rows = np.empty((len(places), len(names)), dtype=np.int64)
+                    rows[:, 0] = v[order[places]].view(np.int64)
+                    rows[:, 1:4] = id_, component, n
+                    rows[:, 4], rows[:, 5], rows[:, 6] = places, places < early, 1 + counts[order[places]] // HOLDERS
+                    odd = np.bincount((v >> np.uint64(56)).astype(np.int64), minlength=PARITIES) & 1
+                    rows[:, 7:] = np.packbits(odd.astype(np.uint8)).view(np.int64)
+                    found.append(rows)
+                if found:
+                    rows = np.concatenate(found)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in rows.T], names)
+
+    places = stored(sets.select("id", "component", "shingles").mapInArrow(
+        first_places, ", ".join(f"{n} long" for n in names)), "rare-shingles")
+    x = places.where("early = 1").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("x")
+    y = places.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).hint("merge").alias("y")
+    odd = " + ".join(f"bit_count(x.{p} ^ y.{p})" for p in parities)
+    pairs = x.join(y, F.expr(f"""
+        x.shingle = y.shingle AND x.part = y.part AND x.component != y.component
+        AND (x.size < y.size OR x.size = y.size AND x.id < y.id) AND 100 * x.size >= {percent} * y.size
+        AND {100 + percent} * least(x.size - x.place, y.size - y.place) >= {percent} * (x.size + y.size)
+        AND {100 + percent} * ({odd}) <= {100 - percent} * (x.size + y.size)"""))
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every document with a `doc_id` and a `text`.
 
@@ -242,10 +351,19 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         shingles = shingle_table(documents.where("doc_id is not null"), pairs, words)
         return stored(confirmed(shingles, pairs, percent), "links")
 
+    def grouped(groups: DataFrame) -> DataFrame:
+        return classes.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+        return connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(links))
+
     groups = connected_components(linked(classes.withColumn("component", F.col("id")), NEAREST))
-    grouped = classes.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    links = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    groups = connected_components(links.unionByName(linked(grouped, REACH)))
+    groups = joined(groups, linked(grouped(groups), REACH))
+    left = stored(crowded(grouped(groups), REACH, percent), "crowded")
+    if not left.isEmpty():
+        shingles = shingle_table(documents.where("doc_id is not null"), left.select(F.col("id").alias("a"), F.col("id").alias("b")), words)
+        pairs = stored(rare_shingle_pairs(shingles.join(left, "id"), percent), "candidates")
+        groups = joined(groups, stored(confirmed(shingles, pairs, percent), "links"))
     named = classes.join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
     result = signed.join(named, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -48,3 +48,19 @@ def test_empty_table_and_null_ids(documents):
     rows = near_duplicates(documents([(None, "a b"), (3, "a b"), (3, "c d")])).collect()
     assert sorted((r.doc_id or -1, r.component_id, r.kept) for r in rows if r.doc_id) == [(3, 3, True)] * 2
     assert [r.kept for r in rows if r.doc_id is None] == [True]
+
+
+def test_links_among_many_texts_with_the_same_boilerplate(documents, words):
+    """Made-up pages that are all just too different, but for pairs that are just similar enough."""
+    rng = random.Random(7)
+    shared = rng.choices(words, k=260)
+    texts = []
+    for i in range(3000):
+        own = rng.choices(words, k=40)
+        texts.append(" ".join(shared + own))
+        if i % 10 == 0:
+            texts.append(" ".join(shared + own[:10] + rng.choices(words, k=30)))
+    want = brute_force(texts[:2], 5, 80)
+    assert want[1][1] == 0 and brute_force([texts[0], texts[2]], 5, 80)[1][1] == 1
+    got = {r.doc_id: r.component_id for r in near_duplicates(documents(texts)).collect()}
+    assert got == {i: i - (i % 11 == 1) for i in range(len(texts))}
