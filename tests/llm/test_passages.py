@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from quillmap.llm.passages import cuts, remove_repeated_passages
 from tests.llm.conftest import ODD_TEXTS
@@ -40,3 +41,17 @@ def test_empty_table_other_columns_and_repeated_rows(spark):
     row = ("x", 1, "one two three " * 20 + " ".join(map(str, range(60))), "d", 5)
     got = remove_repeated_passages(spark.createDataFrame([row, row, ("x", None, None, "d", None)], schema)).collect()
     assert len(got) == 3 and got[0]["digest"] == "d" and len({r.text for r in got}) == 2
+
+
+def test_own_text_made_of_common_phrases_stays(documents, words):
+    """Made-up texts that arrange the same short phrases, each in an order of its own."""
+    rng = random.Random(6)
+    phrases = [" ".join(rng.choices(words, k=8)) for _ in range(40)]
+    texts = [" ".join(rng.sample(phrases, 30)) for _ in range(60)]
+    rows = {r.doc_id: r for r in remove_repeated_passages(documents(texts)).collect()}
+    seen = Counter(" ".join(w[i:i + 16]) for w in map(str.split, texts) for i in range(len(w) - 15))
+    for i, text in enumerate(texts):
+        for span in rows[i].removed or []:
+            cut = text[span.start: span.start + span.length].split()
+            assert len(cut) >= 16 and all(seen[" ".join(cut[k:k + 16])] > 1 for k in (0, len(cut) - 16))
+    assert sum(len(r.text) for r in rows.values()) > 0.9 * sum(map(len, texts))
