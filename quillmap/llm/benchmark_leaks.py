@@ -8,6 +8,7 @@ over the surrounding text confirms or rejects the item.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 ERROR_RATE = 0.05
 #: Shorter items are phrases that any text may hold.
 MIN_WORDS = 5
+#: Characters of scripts written without white space, of which about two and four make a word.
+IDEOGRAPHS = re.compile("[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+LETTERS = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]")
 #: Benchmark characters searched for in one pass over the documents, which bounds the automaton.
 PASS_CHARS = 20_000_000
 
@@ -29,6 +33,12 @@ def plain(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def n_words(text: str) -> int:
+    """About how many words a text has, where white space does not tell; eight characters of any script count as one."""
+    unspaced = len(IDEOGRAPHS.findall(text)) // 2 + len(LETTERS.findall(text)) // 4
+    return max(len(text.split()), unspaced, len(text) // 8)
+
+
 def best_match(item: str, text: str) -> tuple[int, int]:
     """The least edit distance between `item` and any part of `text`, and where the first such part ends.
 
@@ -100,20 +110,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = E
 
     Both sides are compared in lower case with white space folded; `distance`
     counts edits, at most `error_rate` per character of the item.  Items that
-    are null or have fewer than `min_words` words are not searched for, and null
-    or empty texts hold none.  A benchmark of any size is searched for in passes
+    are null or have fewer than `min_words` words, as `n_words` counts them, are
+    not searched for, and null or empty texts hold none.  A benchmark of any size is searched for in passes
     of bounded size.
     """
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
-    items = benchmark.select("item_id", "text").where(F.size(F.split(F.trim("text"), r"\s+")) >= min_words)
+    items = benchmark.select("item_id", "text").where(F.length("text") >= 2 * min_words - 1)
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = 1 + size // PASS_CHARS
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, item_id long, distance int"
     found = spark.createDataFrame([], schema)
     for n in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).distinct().collect()
-        texts = [(r["item_id"], t) for r in rows if len((t := plain(r["text"])).split()) >= min_words]
+        texts = [(r["item_id"], t) for r in rows if n_words(t := plain(r["text"])) >= min_words]
         if not texts:
             continue
         shared = spark.sparkContext.broadcast(texts)

@@ -42,3 +42,12 @@ def test_edited_items_are_found_and_others_are_not(spark, documents, words):
     assert got == {(i, i) for i in range(30)} | {(0, None)}
     assert find_leaks(documents([]), benchmark).count() == 0
     assert find_leaks(documents(texts), benchmark.limit(0)).count() == 0
+
+
+def test_items_without_white_space_are_found(spark, documents):
+    """Made-up questions in scripts that do not part words."""
+    items = ["水の沸点は標高が高くなるとどう変わりますか", "哪一条河流经过这座城市的北部", "日本語"]
+    texts = [f"前の文です。{item}。後の文です。" for item in items]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_leaks(documents(texts), benchmark).collect()}
+    assert got == {(0, 0), (1, 1)}
