@@ -90,14 +90,20 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple
 
 
 def _complement(left: np.ndarray, used: int, gap: int, parts: int) -> tuple[int, ...] | None:
-    """Available lengths, two or three and not above `used`, that sum to `gap`; the longest first piece wins."""
-    firsts = np.flatnonzero(left[: min(used, gap - 1) + 1])[::-1]
+    """Lengths, two or three and not above `used`, that sum to `gap` and are left besides one of `used`; the longest first piece wins."""
+    rest = left.copy()
+    rest[used] -= 1
+    firsts = np.flatnonzero(rest[: min(used, gap - 1) + 1])[::-1]
+    firsts = firsts[parts * firsts >= gap]
     if parts == 2:
-        firsts = firsts[2 * firsts >= gap]
-        fits = firsts[(left[gap - firsts] > 0) & (left[firsts] >= 1 + (2 * firsts == gap) + (firsts == used))]
+        fits = firsts[rest[gap - firsts] > (2 * firsts == gap)]
         return (int(fits[0]), gap - int(fits[0])) if len(fits) else None
-    for b in firsts[:32].tolist():
-        if gap > b and (found := _complement(left, b, gap - b, 2)):
+    lengths = int.from_bytes(np.packbits(rest[:gap] > 0, bitorder="little").tobytes(), "little")
+    sums = 0  # bit n tells whether two lengths sum to n
+    for length in np.flatnonzero(rest[:gap]).tolist():
+        sums |= lengths << length
+    for b in firsts.tolist():
+        if sums >> (gap - b) & 1 and (found := _complement(rest, b, gap - b, 2)):
             return b, *found
     return None
 

@@ -62,3 +62,8 @@ def test_plans_use_every_piece_once():
             for length in lengths:
                 used[length] += times
         assert used == counts
+
+
+def test_exact_fit_behind_many_longer_pieces():
+    odd = dict.fromkeys(range(601, 681, 2), 1)  # none of them completes 1000 to 2048
+    assert (1, (1000, 400, 350, 298)) in plan_packing({1000: 1, 400: 1, 350: 1, 298: 1, **odd}, 2048)
