@@ -231,26 +231,42 @@ def confirmed(shingles: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 def crowded(signatures: DataFrame, reach: int, percent: int) -> DataFrame:
     """(id, component) of the documents of which the search with `reach` may have missed a link.
 
-    An order is clear for a document that shares its first value with no more
-    than `reach` others, as all of them are compared.  A link is missed only if
-    its documents share the first value in no clear order, and each order has
-    them share it with a probability of their similarity.
+    An order is clear for a document down to a prefix of its values if at most
+    `reach` others share that prefix, as all of them are compared, or if all that
+    share it are of its own component.  Similar documents share a prefix of d
+    values with a probability of their similarity to the power of d.  A link is
+    missed only if its documents share no clear prefix in any order.
     """
     step = VALUES // ORDERS
+    holders = [F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")]
+    unclear = (F.col("n") > reach + 1) & (F.col("low") != F.col("high"))
     firsts = [F.conv(F.hex(F.substring("signature", 2 * step * tree + 1, 2)), 16, 10).cast("int") + 65536 * tree for tree in range(ORDERS)]
-    runs = signatures.select(F.explode(F.array(*firsts)).alias("run")).groupBy("run").count().where(F.col("count") > reach + 1)
+    runs = signatures.select("component", F.explode(F.array(*firsts)).alias("run")).groupBy("run").agg(*holders).where(unclear)
     full = np.zeros(65536 * ORDERS, dtype=bool)
     full[runs.select("run").toArrow().column(0).to_numpy()] = True
     full = signatures.sparkSession.sparkContext.broadcast(full)
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deeper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype=">u2").reshape(-1, VALUES)[:, ::step]
-            clear = (~full.value[values.astype(np.int64) + 65536 * np.arange(ORDERS)]).sum(axis=1)
-            found = (1 - percent / 100) ** clear > MISSED
-            yield batch.select(["id", "component"]).filter(pa.array(found))
-
-    return signatures.select("id", "component", "signature").mapInArrow(choose, "id long, component long").distinct()
+            prefixes = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype=">u8").reshape(-1, ORDERS).astype(np.uint64)
+            crowd = full.value[(prefixes >> np.uint64(48)).astype(np.int64) + 65536 * np.arange(ORDERS)]
+            row, tree = np.nonzero(crowd)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(ORDERS - crowd.sum(axis=1)[row]),
+                 pa.array(tree), pa.array(prefixes[row, tree].view(np.int64))], ["id", "component", "clear", "tree", "prefix"])
+
+    rows = stored(signatures.select("id", "component", "signature").mapInArrow(
+        deeper, "id long, component long, clear long, tree long, prefix long"), "crowded-orders")
+    found, depth = rows, F.lit(None)
+    for values in range(step, 1, -1):
+        start = F.shiftright("prefix", 64 - 16 * values).alias(f"start{values}")
+        shared = rows.groupBy("tree", start).agg(*holders).where(unclear)
+        found = found.withColumn(f"start{values}", start).join(
+            shared.select("tree", f"start{values}", F.lit(True).alias(f"full{values}")), ["tree", f"start{values}"], "left")
+        depth = F.when(F.col(f"full{values}").isNull(), values).otherwise(depth)
+    missed = F.coalesce(F.log(1 - F.pow(F.lit(percent / 100), depth)), F.lit(0.0))
+    return found.groupBy("id", "component", "clear").agg(F.sum(missed).alias("missed")).where(
+        F.col("missed") + F.col("clear") * float(np.log(1 - percent / 100)) > float(np.log(MISSED))).select("id", "component")
 
 
 def _sets(batch: pa.RecordBatch) -> list[np.ndarray]:
