@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillmap.llm import benchmark_leaks, languages, licence_notices, near_duplicates, packing, passages, quality_model, quality_rules, token_counts
+from quillmap.llm import (
+    benchmark_leaks,
+    languages,
+    lexical_search,
+    licence_notices,
+    near_duplicates,
+    packing,
+    passages,
+    quality_model,
+    quality_rules,
+    shards,
+    token_counts,
+    vector_codes,
+)
 from quillmap.llm.tokens import tokenizer_file
 from quillmap.sources.storage import stored
 from quillmap.sources.tables import read_table
@@ -70,3 +83,22 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in documents."""
     return licence_notices.find_notices(read_table(spark, folder, "documents"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 40 shards of nearly equal size."""
+    placed = shards.assign_shards(read_table(spark, folder, "documents"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = lexical_search.build_index(read_table(spark, folder, "documents"))
+    return lexical_search.search(index, read_table(spark, folder, "benchmark"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding, its error and the error of its label."""
+    codes = stored(vector_codes.compress(read_table(spark, folder, "embeddings")), "codes")
+    return vector_codes.label_errors(codes).select("vec_id", "code", "error", "label_error", "codebooks_sha256")
