@@ -34,11 +34,12 @@ from quillmap.sources.storage import stored
 VALUES = 64  # hash functions of a signature
 ORDERS = 16  # each starts at another value
 DEPTH = 8  # values that an order compares
-NEAREST = 3  # neighbours on each side that the first search compares
+NEAREST = 1  # neighbours on each side that the first search compares
 REACH = 40  # the same for the search between groups
 #: Of 64 one-bit digests, documents with a similarity of 0.8 differ in 6.4 on average, 2.4 being the standard deviation.
 MOST_BITS = 22
 PARITIES = 256  # bits that tell whether a set has an odd number of shingles in each of as many parts
+PART_BITS = 12  # leading bits of a shingle that choose its part where candidates are looked at once more, in 4,096 parts
 
 MULTIPLIERS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 ROWS_AT_ONCE = 500
@@ -176,7 +177,7 @@ def _pair_batch(pairs: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
 
 
 def shingle_table(documents: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """(id, shingles) of all documents in `pairs`, and of few others.
+    """(id, size, odd, shingles) of all documents in `pairs`, and of few others; `odd` has the parities of many parts.
 
     A bit map of the ids' hashes, of a fixed size, tells which texts to read, so
     that texts are not shuffled.  The more ids it holds, the more other
@@ -200,32 +201,50 @@ def shingle_table(documents: DataFrame, pairs: DataFrame, words: int) -> DataFra
             for low in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(low, ROWS_AT_ONCE)
                 values, offsets = shingle_sets(batch.column(1), words)
-                sets = [values[i:j].tobytes() for i, j in zip(offsets[:-1], offsets[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+                sets = [values[i:j] for i, j in zip(offsets[:-1], offsets[1:], strict=True)]
+                odd = [np.packbits(np.bincount((v >> np.uint64(64 - PART_BITS)).astype(np.int64), minlength=1 << PART_BITS) & 1).tobytes() for v in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(np.diff(offsets)), pa.array(odd, pa.binary()), pa.array([v.tobytes() for v in sets], pa.binary())],
+                    ["id", "size", "odd", "shingles"])
 
-    table = documents.select("doc_id", "text", slot("doc_id").alias("slot")).mapInArrow(build, "id long, shingles binary")
+    table = documents.select("doc_id", "text", slot("doc_id").alias("slot")).mapInArrow(
+        build, "id long, size long, odd binary, shingles binary")
     return stored(table, "shingles")
 
 
 def confirmed(shingles: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose full shingle sets have 100 * intersection >= percent * union.
 
-    Both joins are merge joins at every size, so that a run's needs grow evenly
-    with its input.
+    Whole sets are read only for pairs that the parities of their parts leave
+    open.  All joins are merge joins at every size, so that a run's needs grow
+    evenly with its input.
     """
+    def numbers(batch: pa.RecordBatch, kind: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
+            yield np.frombuffer(x.as_buffer(), dtype=kind), np.frombuffer(y.as_buffer(), dtype=kind)
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            odd = np.array([int(np.bitwise_count(x ^ y).sum()) for x, y in numbers(batch, "u8")], dtype=np.int64)
+            sizes = batch.column("size_x").to_numpy() + batch.column("size_y").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * odd <= (100 - percent) * sizes))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
+            for x, y in numbers(batch, "u8"):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    shingles = shingles.hint("merge")
-    sided = pairs.join(shingles.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-    sided = sided.join(shingles.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-    return sided.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    def sided(pairs: DataFrame, column: str) -> DataFrame:
+        for name, side in (("a", "x"), ("b", "y")):
+            one = shingles.select(F.col("id").alias(name), F.col("size").alias(f"size_{side}"), F.col(column).alias(side))
+            pairs = pairs.join(one.hint("merge"), name)
+        return pairs
+
+    left = sided(pairs, "odd").mapInArrow(possible, "a long, b long")
+    return sided(left, "shingles").mapInArrow(compare, "a long, b long")
 
 
 def crowded(signatures: DataFrame, reach: int, percent: int) -> DataFrame:
