@@ -15,12 +15,12 @@ per-row Python, no join and no shuffle, and the work is O(k x nnz):
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Non-zeros handled per numpy step; bounds temporary memory to k x this.
 CHUNK_NNZ = 200_000
 
+# Tasks that merge the cluster sums of all others before these reach the Spark driver.
+MERGES = 8
+SUMS = "part int, cluster int, n long, sumsq double, sums binary"
+
 
 def sparse_parts(vector: Column | str) -> Column:
     """struct(indices array<int>, values array<double>) of an ML vector, zeros dropped.
@@ -190,3 +194,71 @@ def dots(spark: SparkSession, indices: Column, values: Column, vectors: Sequence
         return pa.ListArray.from_arrays(offsets, pa.array(out.T.reshape(-1)))
 
     return _dots(indices, values)
+
+
+def cluster_sums(rows: DataFrame, buckets: int, cluster: Column | None = None, centres: Sequence[Sequence[float]] | None = None,
+                 digits: int | None = None) -> dict[int, tuple[int, np.ndarray, float]]:
+    """{cluster: (rows, vector sum, sum of squared norms)} of rows with `indices` and `values`.
+
+    Rows belong to the cluster that `cluster` gives (none if null) or else to
+    the nearest of `centres`, as in `nearest_centre`.  Each task adds up its
+    rows and sends one dense vector for each cluster; a few other tasks merge
+    these before they reach the driver.
+    """
+    if centres is None:
+        labelled, nearest = rows.where(cluster.isNotNull()).select("indices", "values", cluster.cast("int").alias("cluster")), None
+    else:
+        mat = centre_matrix(centres)
+        labelled, nearest = rows.select("indices", "values"), _broadcast(rows.sparkSession, (mat, (mat * mat).sum(axis=1)))
+
+    def labels(batch: pa.RecordBatch, off: np.ndarray, idx: np.ndarray, val: np.ndarray) -> np.ndarray:
+        if nearest is None:
+            return batch.column(2).to_numpy().astype(np.int64)
+        d = _sq_distances_batch(*nearest.value, off, idx, val)
+        return np.argmin(d if digits is None else np.round(d, digits), axis=0)
+
+    blocks = labelled.mapInArrow(_adder(buckets, labels), SUMS).repartition(MERGES, "part")
+    blocks = blocks.sortWithinPartitions("part", "cluster").mapInArrow(_merge, SUMS)
+    found: dict[int, tuple[int, np.ndarray, float]] = {}
+    for _, c, n, sumsq, sums in sorted(map(tuple, blocks.collect()), key=lambda r: r[:2]):
+        before = found.get(c, (0, np.zeros(buckets), 0.0))
+        found[c] = (before[0] + n, before[1] + np.frombuffer(sums), before[2] + sumsq)
+    return found
+
+
+def _adder(buckets: int, labels: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        totals: dict[int, tuple[int, float, np.ndarray]] = {}
+        for batch in batches:
+            off, idx, val = _flat(batch.column(0), batch.column(1))
+            known, place = np.unique(labels(batch, off, idx, val), return_inverse=True)
+            each = np.repeat(place, np.diff(off))
+            rows = np.bincount(place, minlength=len(known))
+            squares = np.bincount(each, weights=val * val, minlength=len(known))
+            sums = np.bincount(each * buckets + idx, weights=val, minlength=len(known) * buckets).reshape(-1, buckets)
+            for i, c in enumerate(known.tolist()):
+                n, sumsq, total = totals.get(c, (0, 0.0, 0.0))
+                totals[c] = (n + int(rows[i]), sumsq + float(squares[i]), total + sums[i])
+        yield _sums_batch(TaskContext.get().partitionId(), totals)
+
+    return add
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    part, totals = 0, {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            n, sumsq, total = totals.get(row["cluster"], (0, 0.0, 0.0))
+            totals[row["cluster"]] = (n + row["n"], sumsq + row["sumsq"], total + np.frombuffer(row["sums"]))
+            part = row["part"]
+    yield _sums_batch(part, totals)
+
+
+def _sums_batch(part: int, totals: Mapping[int, tuple[int, float, np.ndarray]]) -> pa.RecordBatch:
+    n, sumsq, sums = zip(*totals.values(), strict=True) if totals else ((), (), ())
+    return pa.RecordBatch.from_arrays(
+        [pa.array([part] * len(totals), pa.int32()), pa.array(list(totals), pa.int32()), pa.array(n, pa.int64()),
+         pa.array(sumsq, pa.float64()), pa.array([v.tobytes() for v in sums], pa.binary())],
+        ["part", "cluster", "n", "sumsq", "sums"])

@@ -3,10 +3,10 @@ assignment, distances, and the cluster statistics behind quality scores.
 
 Rows carry `indices` / `values` (non-zero weights) and, for MLlib, the
 `features` vector.  Centres are dense and model-sized; they travel to the
-executors as literals (as MLlib broadcasts its own), so assigning and scoring
+executors as broadcast variables (as MLlib's own do), so assigning and scoring
 rows are narrow projections.  Cluster statistics - member count, vector sum and
-sum of squared norms per cluster - come from one aggregation whose partial
-step runs map-side, so the shuffle carries at most k x buckets rows per task.
+sum of squared norms per cluster - are added up within each task, which sends
+one dense vector per cluster.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quillmap.functions.vectors import dots, nearest_centre, own_sq_distance, squared_norm
+from quillmap.functions.vectors import cluster_sums, dots, nearest_centre, own_sq_distance, squared_norm
 
 TOLERANCE = 1e-4
 SAME_ROW = 1e-9  # squared distances up to this are rounding
@@ -50,42 +50,21 @@ class ClusterStats:
         return total
 
 
-def cluster_statistics(
-    rows: DataFrame, cluster_col: str, num_features: int, indices: str = "indices", values: str = "values"
-) -> ClusterStats:
-    """Count, vector sum and sum of squared norms per non-null cluster.
+def _statistics(sums: dict[int, tuple[int, np.ndarray, float]]) -> ClusterStats:
+    return ClusterStats(
+        counts={c: s[0] for c, s in sums.items()}, sums={c: s[1] for c, s in sums.items()}, sumsq={c: s[2] for c, s in sums.items()})
 
-    One aggregation on (cluster, bucket), with the count and the squared norm
-    riding along as two extra pseudo-buckets; at most k x (num_features + 2)
-    values reach the driver.
-    """
-    c = F.col(cluster_col)
-    entry = "struct<b:int,v:double>"
-    extra = F.array(
-        F.struct(F.lit(-1).alias("b"), F.lit(1.0).alias("v")).cast(entry),
-        F.struct(F.lit(-2).alias("b"), squared_norm(values).alias("v")).cast(entry),
-    )
-    pairs = F.concat(F.arrays_zip(F.col(indices).alias("b"), F.col(values).alias("v")).cast(f"array<{entry}>"), extra)
-    sums = (
-        rows.where(c.isNotNull())
-        .select(c.alias("c"), F.explode(pairs).alias("p"))
-        .groupBy("c", F.col("p.b").alias("b"))
-        .agg(F.sum("p.v").alias("v"))
-        .collect()
-    )
-    counts: dict[int, int] = {}
-    sumsq: dict[int, float] = {}
-    vecs: dict[int, np.ndarray] = {}
-    for r in sums:
-        k, b, v = int(r["c"]), int(r["b"]), float(r["v"])
-        vec = vecs.setdefault(k, np.zeros(num_features))
-        if b == -1:
-            counts[k] = int(round(v))
-        elif b == -2:
-            sumsq[k] = v
-        else:
-            vec[b] = v
-    return ClusterStats(counts=counts, sums=vecs, sumsq=sumsq)
+
+def cluster_statistics(rows: DataFrame, cluster_col: str, num_features: int) -> ClusterStats:
+    """Count, vector sum and sum of squared norms per non-null cluster."""
+    return _statistics(cluster_sums(rows, num_features, cluster=F.col(cluster_col)))
+
+
+def nearest_statistics(
+    rows: DataFrame, centres: Sequence[Sequence[float]], num_features: int, digits: int | None = None
+) -> ClusterStats:
+    """`cluster_statistics` of rows assigned as by `assign_nearest`, in the same pass."""
+    return _statistics(cluster_sums(rows, num_features, centres=centres, digits=digits))
 
 
 def assign_nearest(
@@ -135,9 +114,7 @@ def lloyd_rounds(
     """Run `rounds` assign-then-average rounds; an empty centre keeps its place."""
     current = [list(map(float, c)) for c in centres]
     for _ in range(rounds):
-        assigned = assign_nearest(rows, current, digits=digits)
-        stats = cluster_statistics(assigned, "cluster", num_features)
-        means = stats.means()
+        means = nearest_statistics(rows, current, num_features, digits).means()
         current = [means[i].tolist() if i in means else current[i] for i in range(len(current))]
     return current
 
@@ -147,13 +124,7 @@ def start_centres(
 ) -> list[list[float]]:
     """Dense vectors of the first `k` rows in `order` (a top-k, not a full sort)."""
     first = rows.orderBy(*order).limit(k).select("indices", "values").collect()
-    out = []
-    for r in first:
-        v = np.zeros(num_features)
-        for i, x in zip(r["indices"], r["values"]):
-            v[int(i)] = float(x)
-        out.append(v.tolist())
-    return out
+    return [_dense(r, num_features) for r in first]
 
 
 def kmeans_fixed_start(
@@ -226,25 +197,45 @@ def polish(rows: DataFrame, centres: list[list[float]], num_features: int, tol:
     """
     current, rounds, cost = centres, 0, float("inf")
     while True:
-        assigned = assign_nearest(rows, current)
-        stats = cluster_statistics(assigned, "cluster", num_features)
+        stats = nearest_statistics(rows, current, num_features)
         means = stats.means()
         empty = len(current) - len(means)
         moved = max((float(np.linalg.norm(means[c] - np.asarray(current[c]))) for c in means), default=0.0)
         last, cost = cost, sum(stats.sumsq[c] - stats.counts[c] * float(means[c] @ means[c]) for c in means)
         if not empty and (moved <= tol or cost >= last):
             return KMeansFit(centres=current, stats=stats, iterations=rounds)
-        current = [means[c].tolist() for c in sorted(means)]
+        former, current = current, [means[c].tolist() for c in sorted(means)]
         if empty:
-            far = assigned.where(F.col("sq_distance") > SAME_ROW).orderBy(F.desc("sq_distance"), "indices", "values")
-            for row in far.select("indices", "values").limit(empty).collect():
-                centre = np.zeros(num_features)
-                centre[list(row["indices"])] = list(row["values"])
-                current.append(centre.tolist())
+            current += farthest_rows(assign_nearest(rows, former), empty, num_features)
             cost = float("inf")
         rounds += 1
 
 
+def split_widest(rows: DataFrame, fit: KMeansFit, num_features: int, tol: float = TOLERANCE) -> KMeansFit:
+    """A fit with one more centre, started from `fit` with its costliest cluster cut in two.
+
+    The new centre starts at that cluster's farthest row.  Returns `fit` itself
+    if no cluster holds different rows.
+    """
+    stats, means = fit.stats, fit.stats.means()
+    cost = {c: stats.sumsq[c] - stats.counts[c] * float(means[c] @ means[c]) for c in stats.clusters}
+    members = F.col("cluster") == max(cost, key=cost.get, default=None)
+    farthest = farthest_rows(assign_nearest(rows, fit.centres).where(members), 1, num_features)
+    return polish(rows, fit.centres + farthest, num_features, tol) if farthest else fit
+
+
+def farthest_rows(assigned: DataFrame, n: int, num_features: int) -> list[list[float]]:
+    """Dense vectors of the `n` rows farthest from their centre; rows at their centre don't count."""
+    far = assigned.where(F.col("sq_distance") > SAME_ROW).orderBy(F.desc("sq_distance"), "indices", "values")
+    return [_dense(row, num_features) for row in far.select("indices", "values").limit(n).collect()]
+
+
+def _dense(row: Row, num_features: int) -> list[float]:
+    vector = np.zeros(num_features)
+    vector[list(row["indices"])] = list(row["values"])
+    return vector.tolist()
+
+
 def centres_frame(spark: SparkSession, centres: Sequence[Sequence[float]]) -> DataFrame:
     """(cluster int, center array<double>): a k-row frame of centres."""
     schema = T.StructType([

@@ -3,7 +3,7 @@ profiles and names, written as results.
 
 Defaults follow the command-line preset: 3,000 hash buckets, minimum document
 frequency 2, k = 5 and at most 50 k-means rounds.  Passing `k=None` sweeps
-k over `k_range` first and keeps the best composite score.
+k over `k_range` instead and keeps the fit with the best composite score.
 
 Only model-sized values reach the driver: the IDF weights, the k centres, the
 cluster statistics and a handful of scalars.  The feature rows are persisted
@@ -65,7 +65,7 @@ def run_clustering(
     min_df: int = feat.MIN_DF,
     max_iter: int = 50,
     seed: int = 123,
-    sweep_seed: int = 42,
+    n_words: int = profiles.TOP_WORDS,
     normalize: bool = False,
     exact_quantiles: bool = True,
     report_time: str | None = None,
@@ -76,11 +76,13 @@ def run_clustering(
     try:
         sweep = None
         if k is None:
-            sweep = quality.sweep_k(rows, num_features, k_range, seed=sweep_seed)
+            sweep, fits = quality.sweep_fits(rows, num_features, k_range)
             papers.write_records(sweep, f"{out}/sweep", mode="overwrite")
             sweep = spark.read.parquet(f"{out}/sweep")
             k = int(quality.choose_k(sweep).first()["k"])
-        fit = kmeans.fit_kmeans(rows, k, num_features, max_iter=max_iter, seed=seed)
+            fit = fits[k]
+        else:
+            fit = kmeans.fit_kmeans(rows, k, num_features, max_iter=max_iter, seed=seed)
         centres = {i: c for i, c in enumerate(fit.centres)}
         assigned = kmeans.assign_nearest(rows, fit.centres).drop("sq_distance")
         assigned = kmeans.distance_to_centres(assigned, "cluster", centres)
@@ -90,7 +92,7 @@ def run_clustering(
         final = outliers.reassign_outliers(flagged, k).persist(StorageLevel.MEMORY_AND_DISK)
         final_stats = kmeans.cluster_statistics(final, "cluster", num_features)
         sil = kmeans.silhouette(final, "cluster", final_stats).first()["silhouette"]
-        prof = profiles.cluster_profiles(final)
+        prof = profiles.cluster_profiles(final, n_words)
         names = naming.name_clusters(prof, labels, outlier_cluster=k)
         labelled = naming.attach_names(final, names)
         paths = {

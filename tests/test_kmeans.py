@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quillmap.functions.vectors import sparse_parts
-from quillmap.operators import kmeans
+from quillmap.operators import kmeans, quality
 
 DIM = 12
 
@@ -61,6 +61,41 @@ def test_mllib_fit_meets_its_laws(spark):
         assert np.linalg.norm(x[a == j].mean(0) - c[j]) <= 1e-4
 
 
+def test_statistics_of_many_tasks_equal_numpy(spark):
+    df, x = points(spark, n=90)
+    df = df.withColumn("cluster", F.when(F.col("title") != "r000", F.substring("title", 2, 3).cast("int") % 4)).repartition(30)
+    labels = np.array([-1, *(i % 4 for i in range(1, 90))])
+    st = kmeans.cluster_statistics(df, "cluster", DIM)
+    assert st.counts == {j: int((labels == j).sum()) for j in range(4)}
+    assert all(np.allclose(st.sums[j], x[labels == j].sum(0)) for j in range(4))
+    assert all(math.isclose(st.sumsq[j], (x[labels == j] ** 2).sum()) for j in range(4))
+    assert kmeans.cluster_statistics(df.limit(0), "cluster", DIM).counts == {}
+
+
+def test_sweep_fits_keep_their_laws(spark):
+    df, x = points(spark, seed=11)
+    scores, fits = quality.sweep_fits(df, DIM, (2, 3, 5))
+    rows = {r.k: r for r in scores.collect()}
+    assert sorted(rows) == [2, 3, 5]
+    for k, fit in fits.items():
+        c = np.array(fit.centres)
+        a = ((x[:, None, :] - c[None]) ** 2).sum(-1).argmin(1)
+        sizes = np.bincount(a, minlength=k)
+        assert len(c) == k and sizes.min() > 0
+        assert all(np.linalg.norm(x[a == j].mean(0) - c[j]) <= 1e-4 for j in range(k))
+        assert math.isclose(rows[k].cost, ((x - c[a]) ** 2).sum(), rel_tol=1e-6)
+        assert math.isclose(rows[k].silhouette, brute_silhouette(x, a), rel_tol=1e-6)
+        assert math.isclose(rows[k].balance, sizes.min() / sizes.max())
+        assert math.isclose(rows[k].composite, 0.35 * (rows[k].silhouette + 1) + 0.3 * rows[k].balance)
+
+
+def test_sweep_over_fewer_distinct_rows_than_clusters(spark):
+    rows = [(f"r{i}", SparseVector(2, [i % 2], [1.0])) for i in range(6)]
+    df = spark.createDataFrame(rows, ROW).withColumn("_sp", sparse_parts("features")).select("title", "_sp.*")
+    _, fits = quality.sweep_fits(df, 2, (2, 4))
+    assert sorted(fits[4].centres) == [[0.0, 1.0], [1.0, 0.0]]
+
+
 def brute_silhouette(x, labels):
     ids = sorted(set(labels))
     if len(ids) < 2:
