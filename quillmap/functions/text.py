@@ -57,18 +57,6 @@ def is_blank(col: Column | str) -> Column:
     return c.isNull() | c.rlike(blank)
 
 
-def occurrences(text: Column, phrase: Column) -> Column:
-    """Non-overlapping occurrences of `phrase` in `text`, scanning left to right.
-
-    Both sides are compared as given; a null text counts 0 and an empty phrase
-    matches nothing.
-    """
-    n = F.length(text) - F.length(F.replace(text, phrase, F.lit("")))
-    return F.when(
-        text.isNull() | phrase.isNull() | (F.length(phrase) == 0), F.lit(0)
-    ).otherwise(F.floor(n / F.length(phrase)).cast("int"))
-
-
 def is_valid_regex(pattern: Column) -> Column:
     """True when `pattern` compiles as a Java regular expression.
 

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillmap.functions.text import occurrences
+from quillmap.functions.phrases import phrase_hits
 from quillmap.operators.feed import author_names
 from quillmap.operators.ranking import rank_within_groups
 
@@ -131,47 +131,27 @@ def select_by_primary_category(listing: DataFrame, requests: DataFrame, allowed:
     return select_by_listing(listing, request_positions(requests, "primary", primary_window), allowed)
 
 
-def keyword_hits(phrase: str) -> Column:
-    """Case-folded non-overlapping hits of `phrase` in title, summary and author names."""
-    k = F.lower(F.lit(phrase))
-    fields = [F.col("title"), F.col("summary"), author_names(F.col("authors"))]
-    total = F.lit(0)
-    for f in fields:
-        total = total + occurrences(F.lower(f), k)
-    return total
-
-
 def select_by_keywords(listing: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, position, search_keyword, rank, paper_id, hits) for keyword requests.
 
     Quota q = floor(max_results / n) with no minimum; entries with hits are
-    ranked by hits, newest first, then paper id.  Each distinct phrase is
-    counted once per listing row (phrases are request-sized and taken as
-    literals), then matches are equi-joined to the request positions.
+    ranked by hits, newest first, then paper id.  All distinct phrases of the
+    requests, letter case aside, are counted in one pass over the listing, then
+    matches are equi-joined to the request positions.
     """
     valid = requests.where(F.col("valid") & (F.col("mode") == F.lit("keywords")))
     n = F.size("keywords")
     positions = valid.select(
         "request_id", F.floor(F.col("max_results") / n).cast("long").alias("quota"),
         F.posexplode("keywords").alias("_pos", "search_keyword"),
-    ).select("request_id", (F.col("_pos") + 1).cast("int").alias("position"), "search_keyword", "quota")
-    rows = positions.select("search_keyword").where(F.col("search_keyword").isNotNull()).distinct().collect()
-    phrases = sorted(r[0] for r in rows)
-    if not phrases:
-        return positions.select(
-            "request_id", "position", "search_keyword", F.lit(None).cast("int").alias("rank"),
-            F.lit(None).cast("string").alias("paper_id"), F.lit(None).cast("int").alias("hits"),
-        ).limit(0)
-    hits = F.array(*[F.struct(F.lit(i).alias("k"), keyword_hits(p).alias("h")) for i, p in enumerate(phrases)])
-    matched = listing.select("paper_id", "published", F.explode(F.filter(hits, lambda e: e["h"] > 0)).alias("_m")) \
-        .select("paper_id", "published", F.col("_m.k").alias("_k"), F.col("_m.h").alias("hits"))
-    pid = F.create_map(*[x for i, p in enumerate(phrases) for x in (F.lit(p), F.lit(i))])
-    positions = positions.withColumn("_k", pid[F.col("search_keyword")])
-    depth = positions.groupBy("_k").agg(F.max("quota").alias("_depth"))
-    matched = matched.join(depth, "_k")
+    ).select("request_id", (F.col("_pos") + 1).cast("int").alias("position"), "search_keyword", "quota",
+             F.lower("search_keyword").alias("phrase"))
+    depth = positions.groupBy("phrase").agg(F.max("quota").alias("_depth"))
+    phrases = [r["phrase"] for r in depth.where(F.col("phrase").isNotNull()).select("phrase").collect()]
+    fields = F.array(*[F.lower(f) for f in (F.col("title"), F.col("summary"), author_names(F.col("authors")))])
+    matched = phrase_hits(listing, ["paper_id", "published"], fields, phrases).join(depth, "phrase")
     order = [F.col("hits").desc(), F.col("published").desc_nulls_last(), F.col("paper_id").asc_nulls_first()]
-    ranked = rank_within_groups(matched, ["_k"], order, "rank", F.col("_depth"), _deepest(positions, "quota"))
-    picked = ranked.join(positions, "_k").where(F.col("rank") <= F.col("quota"))
-    return picked.select(
-        "request_id", "position", "search_keyword", F.col("rank").cast("int"), "paper_id", F.col("hits").cast("int")
+    ranked = rank_within_groups(matched, ["phrase"], order, "rank", F.col("_depth"), _deepest(positions, "quota"))
+    return ranked.join(positions, "phrase").where(F.col("rank") <= F.col("quota")).select(
+        "request_id", "position", "search_keyword", F.col("rank").cast("int"), "paper_id", "hits"
     )
