@@ -17,6 +17,7 @@ Three strategies, chosen by the size of the cut:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,13 +69,12 @@ def global_positions(df: DataFrame, order: Sequence[Column | str], pos_col: str
     counts = sorted(
         (r["_part"], r["n"]) for r in tagged.groupBy(part.alias("_part")).agg(F.count("*").alias("n")).collect()
     )
-    offsets, acc = [], 0
-    for p, n in counts:
-        offsets += [F.lit(p), F.lit(acc)]
-        acc += n
-    offset_of = F.create_map(*offsets) if offsets else F.create_map().cast("map<bigint,bigint>")
-    pos = offset_of[part] + (F.col("_mid") - F.shiftleft(part, _PART_BITS)) + F.lit(1)
-    return tagged.withColumn(pos_col, pos.cast("long")).drop("_mid")
+    before = accumulate((n for _, n in counts), initial=0)
+    offsets = df.sparkSession.createDataFrame(
+        [(p, offset) for (p, _), offset in zip(counts, before)], "_part long, _before long")
+    placed = tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    pos = F.col("_before") + (F.col("_mid") - F.shiftleft("_part", _PART_BITS)) + F.lit(1)
+    return placed.withColumn(pos_col, pos.cast("long")).drop("_mid", "_part", "_before")
 
 
 def rank_within_groups(

@@ -185,3 +185,27 @@ def run_summary(
         F.lit(b["is_balanced"]).cast("boolean").alias("is_balanced"),
         "cluster", "size", "homogeneity", "dominant_category", "category_diversity", "outlier_count",
     )
+
+
+def topic_trends(df: DataFrame) -> DataFrame:
+    """(cluster_name, month, papers, share, change) for every topic and every month between the first and last paper.
+
+    `share` is the topic's part of all papers of that UTC month in percent,
+    null in a month without papers; `change` compares with the same month a
+    year before, null where that lies before the first month.  Rows without a
+    date or a cluster name don't count.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("published") / F.lit(86_400_000_000)).cast("int"))
+    dated = df.where(F.col("published").isNotNull() & F.col("cluster_name").isNotNull())
+    counts = dated.groupBy("cluster_name", F.trunc(day, "MM").alias("month")).agg(F.count(F.lit(1)).alias("papers"))
+    everywhere = Window.partitionBy()
+    spans = counts.select(
+        "cluster_name", F.min("month").over(everywhere).alias("first"), F.max("month").over(everywhere).alias("last")).distinct()
+    months = spans.select("cluster_name", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    filled = months.join(counts, ["cluster_name", "month"], "left").withColumn("papers", F.coalesce("papers", F.lit(0)))
+    year_before = F.lag("papers", 12).over(Window.partitionBy("cluster_name").orderBy("month"))
+    return filled.select(
+        "cluster_name", "month", "papers",
+        F.try_divide(100.0 * F.col("papers"), F.sum("papers").over(Window.partitionBy("month"))).alias("share"),
+        (F.col("papers") - year_before).alias("change"),
+    )

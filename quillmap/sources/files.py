@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -28,3 +30,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether Spark finished writing the folder."""
     where, files = _status(spark, path)
     return files.exists(spark._jvm.org.apache.hadoop.fs.Path(where, "_SUCCESS"))
+
+
+def replace_folder(spark: SparkSession, path: str, new: str) -> str:
+    """Put the complete folder `new` in the place of `path` and return where the former folder is now.
+
+    Only names change, so a stop at any moment leaves both folders whole; the
+    former one stays for its owner to remove.
+    """
+    former = f"{path.rstrip('/')}-before-{uuid.uuid4().hex}"
+    (old, files), place, source = _status(spark, path), spark._jvm.org.apache.hadoop.fs.Path(former), _status(spark, new)[0]
+    if not files.rename(old, place):
+        raise OSError(f"{path} can't be set aside")
+    if not files.rename(source, old):
+        files.rename(place, old)
+        raise OSError(f"{new} can't take the place of {path}")
+    return former
