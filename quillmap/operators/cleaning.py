@@ -66,28 +66,30 @@ def rejection_reason(min_summary_chars: int = MIN_SUMMARY_CHARS) -> Column:
 def rejected_records(df: DataFrame, key: str = "title", first: Sequence[str] = ("id",)) -> DataFrame:
     """Every input row that `prepare_corpus` drops, with its cleaned text and reason.
 
+    Together with `prepare_corpus` the output accounts for every input row.
+    """
+    cleaned = clean_text(df)
+    return dropped_records(cleaned, dedup_titles(cleaned, key=key, first=first))
+
+
+def dropped_records(cleaned: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Every cleaned row that isn't the first of its title in `firsts`, or is but fails validation, with the reason.
+
     Exact repeats are first folded into one row with a copy count (a partial
     aggregation, so a repeated row costs one row per map task), then matched
-    against the first row of their title; all copies but one of the first row,
-    and all copies of every other row, are duplicates.  Together with
-    `prepare_corpus` the output accounts for every input row.
+    with `firsts` by two hashes of all columns, so that only numbers are joined
+    to the rows; all copies but one of the first row, and all copies of every
+    other row, are duplicates.
     """
-    cleaned = clean_text(df)
     cols = cleaned.columns
-    folded = cleaned.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    firsts = dedup_titles(cleaned, key=key, first=first).select(
-        *[F.col(c).alias(f"_f_{c}") for c in cols]
-    )
-    cond = [folded[c].eqNullSafe(firsts[f"_f_{c}"]) for c in cols]
-    marked = folded.join(firsts, on=cond, how="left").withColumn(
-        "_is_first", F.col(f"_f_{key}").isNotNull() | F.col(f"_f_{first[0]}").isNotNull()
-    )
-    reason = rejection_reason()
-    dup = marked.select(
-        *cols,
-        F.when(F.col("_is_first"), F.col("_copies") - 1).otherwise(F.col("_copies")).alias("_n"),
-        F.lit("duplicate title").alias("reason"),
+    hashes = {"_h1": F.xxhash64(*cols), "_h2": F.xxhash64(F.lit(1), *cols)}
+    folded = cleaned.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumns(hashes)
+    marks = firsts.select(*[h.alias(name) for name, h in hashes.items()], F.lit(1).alias("_first"))
+    is_first = F.coalesce("_first", F.lit(0))
+    kinds = F.array(
+        F.struct(F.lit("duplicate title").alias("reason"), (F.col("_copies") - is_first).alias("n")),
+        F.struct(rejection_reason().alias("reason"), is_first.cast("long").alias("n")),
     )
-    bad_first = marked.filter(F.col("_is_first")).select(*cols, F.lit(1).cast("long").alias("_n"), reason.alias("reason"))
-    out = dup.unionByName(bad_first).filter((F.col("_n") > 0) & F.col("reason").isNotNull())
-    return out.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).drop("_n", "_copy")
+    marked = folded.join(marks, ["_h1", "_h2"], "left").select(*cols, F.explode(kinds).alias("_kind"))
+    dropped = marked.where(F.col("_kind.reason").isNotNull() & (F.col("_kind.n") > 0))
+    return dropped.select(*cols, "_kind.reason", F.explode(F.sequence(F.lit(1), F.col("_kind.n").cast("int"))).alias("_copy")).drop("_copy")
