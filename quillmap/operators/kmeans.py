@@ -11,6 +11,7 @@ one dense vector per cluster.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -110,12 +111,18 @@ def lloyd_rounds(
     rounds: int,
     num_features: int,
     digits: int | None = 9,
+    tol: float | None = None,
 ) -> list[list[float]]:
-    """Run `rounds` assign-then-average rounds; an empty centre keeps its place."""
+    """Run `rounds` assign-then-average rounds; an empty centre keeps its place.
+
+    With `tol`, a round that moves no centre farther is the last.
+    """
     current = [list(map(float, c)) for c in centres]
     for _ in range(rounds):
         means = nearest_statistics(rows, current, num_features, digits).means()
-        current = [means[i].tolist() if i in means else current[i] for i in range(len(current))]
+        before, current = current, [means[i].tolist() if i in means else current[i] for i in range(len(current))]
+        if tol is not None and max(map(math.dist, before, current), default=0.0) <= tol:
+            break
     return current
 
 
