@@ -29,6 +29,9 @@ SAMPLED_TEXTS = 20_000
 FREQUENT = 400_000
 FREQUENT_CHARS = 40
 
+#: Tasks that share the rows of a pre-token; each measures it once.
+UNIT_PARTS = 16
+
 #: Unicode white space.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
@@ -137,7 +140,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, id_column: str = "do
         reduce_texts, f"doc_id {id_type}, n_bytes long, n_tokens long, rare array<struct<unit: string, n: int>>"
     ).withColumn("row", F.monotonically_increasing_id()), "token-frequencies")
     rare = reduced.select("row", F.explode("rare").alias("r")).select("r.unit", "row", "r.n")
-    counted = rare.repartition("unit").sortWithinPartitions("unit").mapInArrow(measure_once, "row long, n_tokens long")
+    dealt = rare.repartition("unit", F.pmod("row", F.lit(UNIT_PARTS)))  # so that one task never gets all rows of a unit
+    counted = dealt.sortWithinPartitions("unit").mapInArrow(measure_once, "row long, n_tokens long")
     parts = reduced.select("row", F.struct("doc_id", "n_bytes").alias("document"), "n_tokens").unionByName(
         counted.withColumn("document", F.lit(None)))
     return parts.groupBy("row").agg(
