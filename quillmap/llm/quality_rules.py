@@ -92,6 +92,12 @@ class Condition:
 Rule = tuple[Condition, ...]
 
 
+def _chosen(labels: DataFrame) -> DataFrame:
+    """(doc_id, quality) of the labels that rules are learned from."""
+    known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    return F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_TEXTS))
+
+
 def learn_rules(measured: DataFrame, labels: DataFrame) -> list[Rule]:
     """Rules for texts labelled 0 in `quality`, in the order they were learned.
 
@@ -99,9 +105,7 @@ def learn_rules(measured: DataFrame, labels: DataFrame) -> list[Rule]:
     used, chosen by a hash of doc_id.  Without labels of both kinds there are no
     rules.
     """
-    chosen = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    chosen = F.broadcast(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_TEXTS))
-    table = measured.where("n_words > 0").join(chosen, "doc_id").select(
+    table = measured.where("n_words > 0").join(_chosen(labels), "doc_id").select(
         "quality", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0).alias("held_back"), *(m().alias(n) for n, m in MEASURES.items())
     ).persist()
     shares = [i / BINS for i in range(1, BINS)]
@@ -190,8 +194,9 @@ def judge_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     3-word windows.  `rule` is the learned rule that rejects the text, 0 if
     none.  `kept`: neither applies.
     """
+    rules = learn_rules(measure_texts(documents.join(_chosen(labels), "doc_id", "left_semi")), labels)
     measured = measure_texts(documents)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = measured.withColumn("base_failed", failed).withColumn(
-        "rule", F.when(F.col("n_words") > 0, verdict(learn_rules(measured, labels))).otherwise(F.lit(0)))
+        "rule", F.when(F.col("n_words") > 0, verdict(rules)).otherwise(F.lit(0)))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0))
