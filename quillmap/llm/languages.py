@@ -28,7 +28,7 @@ RIDGE = 1e-4
 SHARPNESS = 6.0
 
 BYTES = LOWER.astype(np.uint32) - 1
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = re.compile(r"[^\W\d_]")  # and some numbers, such as ½
 
 
 def gram_codes(text: bytes) -> np.ndarray:
@@ -110,7 +110,7 @@ def identify_languages(documents: DataFrame, examples: DataFrame) -> DataFrame:
                 batch = whole.slice(low, 500)
                 texts = [t.as_py() or "" for t in batch.column(1)]
                 names, scores = ["und"] * len(texts), [0.0] * len(texts)
-                rows = [i for i, t in enumerate(texts) if known is not None and LETTER.search(t)]
+                rows = [i for i, t in enumerate(texts) if known is not None and any(m[0].isalpha() for m in LETTER.finditer(t))]
                 if rows:
                     found = known.scores([texts[i].encode() for i in rows])
                     for i, best, values in zip(rows, found.argmax(axis=1).tolist(), found, strict=True):

@@ -22,8 +22,8 @@ def test_languages_of_unseen_texts(tables, documents):
     found = identify_languages(table, table.where("doc_id % 4 != 1")).join(table.select("doc_id", "lang"), "doc_id")
     right = [r.lang == r.lang_pred for r in found.where("doc_id % 4 = 1").collect()]
     assert sum(right) >= 0.98 * len(right)
-    odd = {r.doc_id: r for r in identify_languages(documents([*ODD_TEXTS, "1 2 3!"]), table).collect()}
-    assert [i for i, r in odd.items() if r.lang_pred == "und"] == [0, 1, 2, len(ODD_TEXTS)]
+    odd = {r.doc_id: r for r in identify_languages(documents([*ODD_TEXTS, "1 2 3!", "½ ² ⅷ ① 3"]), table).collect()}
+    assert [i for i, r in odd.items() if r.lang_pred == "und"] == [0, 1, 2, len(ODD_TEXTS), len(ODD_TEXTS) + 1]
     assert all(0 <= r.score <= 1 for r in odd.values())
     assert {r.lang_pred for r in identify_languages(documents(ODD_TEXTS), table.limit(0)).collect()} == {"und"}
 
