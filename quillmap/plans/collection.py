@@ -29,9 +29,18 @@ def validated_requests(spark: SparkSession, folder: str) -> DataFrame:
     return requests.validate_collection_requests(read_table(spark, folder, "collection_requests"))
 
 
-def validate_collection_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """(request_id, mode, n_items, valid, reason) per distinct request."""
-    return validated_requests(spark, folder).select("request_id", "mode", "n_items", "valid", "reason")
+def validate_collection_requests(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the valid and the rejected requests; return (request_id, mode, n_items, valid, reason) of all."""
+    paths = write_requests(validated_requests(spark, folder), out or work_folder(spark, "requests"))
+    return spark.read.parquet(*paths.values()).select("request_id", "mode", "n_items", "valid", "reason")
+
+
+def write_requests(reqs: DataFrame, out: str) -> dict[str, str]:
+    """Write validated requests under `out`: `valid` ones, and `rejected` ones with their reason."""
+    paths = {"valid_requests": f"{out}/valid", "rejected_requests": f"{out}/rejected"}
+    papers.write_records(reqs.where(F.col("valid")), paths["valid_requests"], mode="overwrite")
+    papers.write_records(reqs.where(~F.col("valid")), paths["rejected_requests"], mode="overwrite")
+    return paths
 
 
 def pending_harvests(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,14 +141,7 @@ def write_collection(reqs: DataFrame, corpus_rows: DataFrame, out: str, extra: S
     Writes valid and rejected requests, one corpus folder per request, and the
     run log, in which requests with an empty corpus are marked failed.
     """
-    paths = {
-        "valid_requests": f"{out}/requests/valid",
-        "rejected_requests": f"{out}/requests/rejected",
-        "corpus": f"{out}/corpus",
-        "run_log": f"{out}/run_log",
-    }
-    papers.write_records(reqs.where(F.col("valid")), paths["valid_requests"], mode="overwrite")
-    papers.write_records(reqs.where(~F.col("valid")), paths["rejected_requests"], mode="overwrite")
+    paths = write_requests(reqs, f"{out}/requests") | {"corpus": f"{out}/corpus", "run_log": f"{out}/run_log"}
     by_request = corpus_rows.hint("rebalance", F.col("request_id"))  # few files for a request, several for a large one
     papers.write_records(by_request, paths["corpus"], mode="overwrite", partition_by=("request_id",))
     counts = read_corpora(reqs.sparkSession, paths["corpus"], extra).groupBy("request_id").agg(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return files.exists(spark._jvm.org.apache.hadoop.fs.Path(where, "_SUCCESS"))
 
 
+def is_below(spark: SparkSession, files: Iterable[str], path: str) -> bool:
+    """Whether one of Spark's input files is `path` or lies in it."""
+    where, system = _status(spark, path)
+    target = system.makeQualified(where).toUri().getPath()
+    return any(f"{unquote(urlsplit(f).path)}/".startswith(f"{target}/") for f in files)
+
+
 def replace_folder(spark: SparkSession, path: str, new: str) -> str:
     """Put the complete folder `new` in the place of `path` and return where the former folder is now.
 

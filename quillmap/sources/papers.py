@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quillmap.sources.files import is_below
 from quillmap.sources.schemas import CLUSTERING_INPUT, PAPER_RECORDS, RESULT_COLUMNS, RESULTS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -102,7 +103,7 @@ def write_records(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "e
     `mode` is Spark's save mode; pass "overwrite" to replace what is there.
     Rows that come from the target folder itself can't replace it.
     """
-    if mode == "overwrite" and any(f"{f}/".startswith(f"{path.rstrip('/')}/") or f"/{path.strip('/')}/" in f for f in df.inputFiles()):
+    if mode == "overwrite" and is_below(df.sparkSession, df.inputFiles(), path):
         raise ValueError(f"{path} is read by the rows that would replace it")
     writer = df.write.mode(mode)
     if partition_by:

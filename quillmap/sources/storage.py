@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,9 +30,13 @@ def shared_folder(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a folder that all executors share")
-    own = tempfile.mkdtemp(prefix="quillmap-")
-    spark.conf.set("spark.checkpoint.dir", own)
-    return own
+    return _local_folder(spark.sparkContext.applicationId)
+
+
+@lru_cache
+def _local_folder(application: str) -> str:
+    """One temporary folder for each local session of this process."""
+    return tempfile.mkdtemp(prefix=f"quillmap-{application}-")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
