@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillmap.llm.shingles import BLOCK_BYTES, SPACE, mix
@@ -135,6 +135,14 @@ def _repeated(sequences: DataFrame, digests: DataFrame) -> DataFrame:
     return sequences.select("row", "digests").mapInArrow(choose, "row long, sequence int, digest long")
 
 
+def place(row: Column, sequence: Column) -> Column:
+    """One number for a sequence's place: by row, then in reading order.
+
+    Rows are 64-bit hashes, so the room between two of them is far larger than any text's number of sequences.
+    """
+    return F.shiftright(row, 1) + sequence
+
+
 def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents with repeated passages cut from `text`, and their `removed` spans.
 
@@ -160,11 +168,11 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
                     ["row", "digests"])
 
     found = stored(documents.select("_row", "text").mapInArrow(digest, "row long, digests array<long>"), "sequences")
-    place = F.expr("(row & ~1048575L) | (sequence & 1048575)")  # by row, then in reading order; occurrences that share a place all stay
+    at = place(F.col("row"), F.col("sequence"))
     places = found.select("row", F.posexplode("digests").alias("sequence", "digest"))
-    first = places.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    first = places.groupBy("digest").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last")
     first = stored(first.select("digest", "first"), "first-places")
-    copies = _repeated(found, first).join(first, "digest").where(place != F.col("first"))
+    copies = _repeated(found, first).join(first, "digest").where(at != F.col("first"))
     copies = copies.groupBy("row").agg(F.collect_set("sequence").alias("_copies"))
 
     @F.pandas_udf("struct<text: string, removed: array<struct<start: int, length: int>>>")

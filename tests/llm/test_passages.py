@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from quillmap.llm.passages import cuts, remove_repeated_passages
+from pyspark.sql import functions as F
+
+from quillmap.llm.passages import cuts, place, remove_repeated_passages
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -55,3 +57,9 @@ def test_own_text_made_of_common_phrases_stays(documents, words):
             cut = text[span.start: span.start + span.length].split()
             assert len(cut) >= 16 and all(seen[" ".join(cut[k:k + 16])] > 1 for k in (0, len(cut) - 16))
     assert sum(len(r.text) for r in rows.values()) > 0.9 * sum(map(len, texts))
+
+
+def test_every_sequence_of_a_very_long_text_has_its_own_place(spark):
+    rows = [(row, n) for row in (-(1 << 63), -5_000_000_000, 0, (1 << 63) - 1) for n in (0, 1, 1 << 20, (1 << 31) - 1)]
+    got = spark.createDataFrame(rows, "row long, sequence int").select(place(F.col("row"), F.col("sequence"))).collect()
+    assert [r[0] for r in got] == sorted({r[0] for r in got})
