@@ -3,7 +3,8 @@
 An item that occurs with at most k edits and is split into k + 1 pieces has at
 least one piece left untouched.  All pieces are searched for at once with an
 Aho-Corasick automaton, and where one is found, a bit-parallel edit distance
-over the surrounding text confirms or rejects the item.
+over the surrounding text confirms or rejects the item.  Short items are common
+phrases within a text, so they are looked for as whole lines.
 """
 
 from __future__ import annotations
@@ -11,21 +12,23 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Edits allowed per character of an item.
 ERROR_RATE = 0.05
-#: Shorter items are phrases that any text may hold.
+#: Shorter items are phrases that any text may hold, and only count as a whole line.
 MIN_WORDS = 5
 #: Characters of scripts written without white space, of which about two and four make a word.
 IDEOGRAPHS = re.compile("[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 LETTERS = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]")
 #: Benchmark characters searched for in one pass over the documents, which bounds the automaton.
-PASS_CHARS = 20_000_000
+PASS_CHARS = 5_000_000
 
 
 def plain(text: str | None) -> str:
@@ -73,8 +76,12 @@ def best_match(item: str, text: str) -> tuple[int, int]:
 class Items:
     """Benchmark items that are searched for together."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(i, t, int(len(t) * error_rate)) for i, t in items]
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_words: int):
+        self.items = [(i, t, int(len(t) * error_rate)) for i, t in items if n_words(t) >= min_words]
+        self.lines: dict[str, list[int]] = defaultdict(list)
+        for i, t in items:
+            if n_words(t) < min_words:
+                self.lines[t].append(i)
         self.pieces = ahocorasick.Automaton()
         places: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for n, (_, text, edits) in enumerate(self.items):
@@ -85,10 +92,15 @@ class Items:
             self.pieces.add_word(piece, found)
         self.pieces.make_automaton()
 
-    def find(self, text: str) -> Iterator[tuple[int, int]]:
-        """(item id, distance) of each item in a `plain` text."""
+    def find(self, text: str | None) -> Iterator[tuple[int, int]]:
+        """(item id, distance) of each item in a text."""
+        lines = {plain(line) for line in (text or "").splitlines()} if self.lines else set()
+        text = plain(text)
+        for line in lines | {text}:
+            for item_id in self.lines.get(line, ()):
+                yield item_id, 0
         windows: dict[int, list[list[int]]] = defaultdict(list)
-        for end, found in self.pieces.iter(text):
+        for end, found in self.pieces.iter(text) if self.items else ():
             for n, high in found:
                 _, item, edits = self.items[n]
                 low = end + 1 - high - edits
@@ -104,34 +116,41 @@ class Items:
                 yield item_id, distance
 
 
+@lru_cache(maxsize=1)
+def prepared(items: Broadcast, error_rate: float, min_words: int) -> Items:
+    """`Items` of a broadcast list, built once in each Python worker and not in each of its tasks."""
+    return Items(items.value, error_rate, min_words)
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE,
                min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, item_id, distance) for every benchmark item that a document's text holds.
 
     Both sides are compared in lower case with white space folded; `distance`
-    counts edits, at most `error_rate` per character of the item.  Items that
-    are null or have fewer than `min_words` words, as `n_words` counts them, are
-    not searched for, and null or empty texts hold none.  A benchmark of any size is searched for in passes
-    of bounded size.
+    counts edits, at most `error_rate` per character of the item.  Items with
+    fewer than `min_words` words, as `n_words` counts them, are found where they
+    are a whole line or the whole text, without edits.  Null and empty items are
+    in no text, and null or empty texts hold none.  A benchmark of any size is
+    searched for in passes of bounded size.
     """
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
-    items = benchmark.select("item_id", "text").where(F.length("text") >= 2 * min_words - 1)
+    items = benchmark.select("item_id", "text").where(F.length("text") > 0)
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = 1 + size // PASS_CHARS
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, item_id long, distance int"
     found = spark.createDataFrame([], schema)
     for n in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).distinct().collect()
-        texts = [(r["item_id"], t) for r in rows if n_words(t := plain(r["text"])) >= min_words]
+        texts = [(r["item_id"], t) for r in rows if (t := plain(r["text"]))]
         if not texts:
             continue
         shared = spark.sparkContext.broadcast(texts)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            wanted = Items(shared.value, error_rate)
+            wanted = prepared(shared, error_rate, min_words)
             for batch in batches:
-                hits = [(row, *hit) for row, text in enumerate(batch.column(1)) for hit in wanted.find(plain(text.as_py()))]
+                hits = [(row, *hit) for row, text in enumerate(batch.column(1)) for hit in wanted.find(text.as_py())]
                 rows, ids, distances = zip(*hits, strict=True) if hits else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(ids, pa.int64()), pa.array(distances, pa.int32())],

@@ -51,3 +51,11 @@ def test_items_without_white_space_are_found(spark, documents):
     benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in find_leaks(documents(texts), benchmark).collect()}
     assert got == {(0, 0), (1, 1)}
+
+
+def test_short_items_count_as_whole_lines_only(spark, documents):
+    """Made-up short questions."""
+    benchmark = spark.createDataFrame([(0, "Who  was first?"), (1, "name\ntwo rivers"), (2, " "), (3, "who was first?")], "item_id long, text string")
+    texts = ["Quiz\n who was First? \nwho was first?\nNobody knows.", "They asked who was first? Nobody knew.", "Name two rivers", "", None]
+    got = sorted(map(tuple, find_leaks(documents(texts), benchmark).collect()))
+    assert got == [(0, 0, 0), (0, 3, 0), (2, 1, 0)]
