@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillmap.operators import features as feat
-from quillmap.operators import kmeans, quality
+from quillmap.operators import kmeans, quality, related
 from quillmap.plans.corpus import corpus
 from quillmap.sources.tables import read_table
 
@@ -100,3 +100,9 @@ def sweep_k(spark: SparkSession, folder: str) -> DataFrame:
 def choose_k(spark: SparkSession, folder: str) -> DataFrame:
     """(k, composite): the best k of the sweep."""
     return quality.choose_k(sweep_k(spark, folder))
+
+
+def related_papers(spark: SparkSession, folder: str) -> DataFrame:
+    """(title, rank, related_title, similarity): the five papers most similar to each paper of the corpus."""
+    f = features(spark, folder, normalize=True)
+    return related.related_papers(f.rows, f.num_features)
