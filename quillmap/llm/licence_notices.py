@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillmap.llm.columns import let
-from quillmap.sources.storage import stored
 
 #: Usual notices of each licence family.
 TEMPLATES = {
@@ -115,8 +114,7 @@ UNSEEN = [
 #: Texts with one of these are not taken for ordinary ones.
 LICENCE_WORDS = "licen[cs]e|copyright|permission|spdx|gpl|apache|mozilla|eclipse|bsd|mit terms|cc0|cc by|creative commons|public domain|mpl|epl|bsl"
 NONE = "unknown"
-#: Ordinary texts looked at, the share of them that makes a word pair ordinary, and the share of a template that confirms it.
-ORDINARY_TEXTS = 500
+#: The share of ordinary texts that makes a word pair ordinary, and the share of a template that confirms it.
 ORDINARY_SHARE = 0.01
 OVERLAP = 0.6
 #: Where a line is divided: between sentences, and before "and" and "or", which join the names of licences.
@@ -144,18 +142,22 @@ def fit_notices(documents: DataFrame) -> tuple[DataFrame, float]:
     """The model, a table with one row per word pair, and the probability that a family must exceed.
 
     The table has pair, weights and intercepts by family, and the templates that
-    hold the pair.  Pairs that several of a bounded number of ordinary texts
-    hold, chosen by a hash of doc_id and free of licence words, are left out.
+    hold the pair.  Pairs that are frequent in ordinary texts, which are all
+    texts free of licence words, are left out.
     The probability is the highest that text gets which grants nothing and was
     not learned from, one half at least.
     """
     spark = documents.sparkSession
-    ordinary = documents.where(~F.lower("text").rlike(LICENCE_WORDS)).select("doc_id", "text")
-    sample = stored(ordinary.select(F.xxhash64("doc_id").alias("h"), "text").orderBy("h").limit(ORDINARY_TEXTS), "ordinary-texts")
-    common = sample.select("h", F.explode(F.array_distinct(word_pairs(F.col("text")))).alias("pair")).groupBy("pair").count()
-    common = common.where((F.col("count") > 1) & (F.col("count") > ORDINARY_SHARE * sample.count()))
     examples = _examples(spark)
-    features = examples.where(F.col("family") != NONE).select(F.explode("pairs").alias("pair")).distinct().join(common, "pair", "left_anti")
+    learned = examples.where(F.col("family") != NONE).select(F.explode("pairs").alias("pair")).distinct()
+    known = [r["pair"] for r in learned.collect()]
+    held = F.array_distinct(F.filter(word_pairs(F.col("text")), lambda pair: pair.isin(known)))
+    ordinary = documents.where(~F.lower("text").rlike(LICENCE_WORDS)).select(held.alias("held"))
+    # a row without a pair counts the texts
+    held = ordinary.select(F.explode(F.concat("held", F.array(F.lit(None).cast("long")))).alias("pair"))
+    counts = {r["pair"]: r["count"] for r in held.groupBy("pair").count().collect()}
+    least = max(1, ORDINARY_SHARE * counts.get(None, 0))
+    features = learned.where(~F.col("pair").isin([p for p, n in counts.items() if p is not None and n > least]))
     names = sorted(str(r["pair"]) for r in features.collect())
     families = [NONE, *NAMES]
 

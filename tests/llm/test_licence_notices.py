@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from quillmap.llm.licence_notices import NAMES, PATTERNS, UNSEEN, find_notices
+from pyspark.sql import functions as F
+
+from quillmap.llm.licence_notices import NAMES, PATTERNS, UNSEEN, find_notices, fit_notices, word_pairs
 from tests.llm.conftest import ODD_TEXTS
 
 NOTICES = {
@@ -60,3 +62,13 @@ def test_names_in_unseen_sentences(documents, words):
     assert sum(right) >= 0.9 * len(right), missed
     assert all(right[-len(USUAL):]), missed[-5:]
     assert not [texts[i] for i in found if i >= len(wanted)]
+
+
+def test_every_ordinary_text_counts(documents):
+    """Word pairs that only the last of 1,000 texts hold, in order of the hash of their ids, are ordinary too."""
+    table = documents([""] * 1000)
+    late = {r.doc_id for r in table.orderBy(F.xxhash64("doc_id").desc()).limit(100).collect()}
+    table = documents(["It was agreed to in writing" if i in late else "It rains in the hills" for i in range(1000)])
+    pairs = table.select(F.explode(word_pairs(F.lit("agreed to in"))).alias("pair")).distinct()
+    assert fit_notices(table)[0].join(pairs, "pair").count() == 0
+    assert fit_notices(documents([]))[0].join(pairs, "pair").count() == 2
