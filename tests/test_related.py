@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from quillmap.functions.neighbours import REGION_BITS, numbered_by_region
 from quillmap.operators.related import related_papers
 from quillmap.plans import features
 
@@ -67,3 +68,12 @@ def test_corpus(spark, sf001):
     assert got.keys() == want.keys()
     for title, related in want.items():
         assert [s for s, _ in got[title]] == pytest.approx([s for s, _ in related], abs=2e-9)
+
+
+def test_neighbouring_pivots_share_a_region():
+    """A paper near several pivots of one topic goes to their region once."""
+    pivots = np.zeros((4, 8))
+    pivots[0, ::2], pivots[1, 1::2] = 1.0, 1.0
+    numbers = numbered_by_region(pivots, per_region=4)
+    assert len(set(numbers.tolist())) == 8
+    assert (numbers >> REGION_BITS).tolist() == [0, 1] * 4
