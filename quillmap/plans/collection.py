@@ -18,7 +18,7 @@ from quillmap.operators import cleaning, feed, requests, selection
 from quillmap.operators.ranking import first_per_key
 from quillmap.sources import papers
 from quillmap.sources.schemas import FEED_ARRIVALS, PAPER_RECORDS
-from quillmap.sources.storage import work_folder
+from quillmap.sources.storage import stored, work_folder
 from quillmap.sources.tables import read_table, table_path
 from quillmap.streaming import feed_stream
 
@@ -92,34 +92,31 @@ def collected(listing_rows: DataFrame, reqs: DataFrame, allowed: DataFrame) -> D
 
     Category mode keeps only picks whose primary category the request listed.
     """
-    by_cat = selection.select_by_category(listing_rows, reqs, allowed)
+    entries = stored(listing_rows, "listing")
+    by_cat = selection.select_by_category(entries, reqs, allowed)
     own = reqs.where(F.col("valid")).select(
         F.col("request_id").alias("_rid"), F.col("categories").alias("_requested")
     )
     by_cat = by_cat.join(own, by_cat["request_id"] == own["_rid"]).where(
         F.array_contains(F.col("_requested"), F.col("primary_category"))
     ).drop("_rid", "_requested")
-    by_primary = selection.select_by_primary_category(listing_rows, reqs, allowed)
-    return prepared_picks(by_cat.unionByName(by_primary))
+    by_primary = selection.select_by_primary_category(entries, reqs, allowed)
+    return prepared_picks(by_cat.unionByName(by_primary), entries)
 
 
-def prepared_picks(picks: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def prepared_picks(picks: DataFrame, entries: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Flat, clean and valid records of the picks, one per request and title, with the `extra` columns.
 
     Selection order (position, then rank) decides which record of a title
-    comes first.
+    comes first.  `entries` is the stored listing that the picks are from: only
+    titles are compared, and the other texts join the records that are left.
     """
-    recs = picks.select(
-        "request_id", "position", "rank",
-        F.col("entry_id").alias("id"), "title", "summary",
-        feed.author_names(F.col("authors")).alias("authors"),
-        "published", "updated",
-        F.array_join(F.col("categories"), ", ").alias("categories"),
-        "primary_category", "pdf_url", "doi", *extra,
-    )
-    cleaned = cleaning.clean_text(recs)
-    order = [F.col("position").asc(), F.col("rank").asc(), *cleaning.record_order(cleaned.drop("position", "rank"))]
-    return cleaning.filter_valid(first_per_key(cleaned, ["request_id", "title"], order)).select(*CORPUS_COLUMNS, *extra)
+    records = cleaning.clean_text(entries.select(F.col("paper_id").alias("_paper"), *feed.flat_columns()))
+    titles = records.select("_paper", "title", cleaning.is_valid().alias("_valid"))
+    same = F.col("paper_id").eqNullSafe(F.col("_paper"))
+    titled = picks.select("request_id", "position", "rank", "paper_id", *extra).join(titles, same)
+    first = first_per_key(titled, ["request_id", "title"], ["position", "rank"]).where("_valid")
+    return first.select("request_id", "paper_id", *extra).join(records, same).select(*CORPUS_COLUMNS, *extra)
 
 
 def collect_corpus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -157,8 +154,9 @@ def write_collection(reqs: DataFrame, corpus_rows: DataFrame, out: str, extra: S
 def collect_strict_primary_corpus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Collect, per primary request, only papers whose primary category it asked for, and return the written corpora."""
     reqs = validated_requests(spark, folder).where(F.col("mode") == "primary")
-    picks = selection.select_strict_primary(listing(spark, folder), reqs, read_table(spark, folder, "allowed_categories"))
-    paths = write_collection(reqs, prepared_picks(picks), out or work_folder(spark, "strict-collection"))
+    entries = stored(listing(spark, folder), "listing")
+    picks = selection.select_strict_primary(entries, reqs, read_table(spark, folder, "allowed_categories"))
+    paths = write_collection(reqs, prepared_picks(picks, entries), out or work_folder(spark, "strict-collection"))
     return read_corpora(spark, paths["corpus"])
 
 
@@ -167,10 +165,10 @@ def collect_keyword_corpus(spark: SparkSession, folder: str, out: str | None = N
     asked = read_table(spark, folder, "keyword_requests").withColumns({
         "mode": F.lit(requests.KEYWORD_MODE), "categories": F.lit(None).cast("array<string>")})
     reqs = requests.validate_collection_requests(asked)
-    entries = listing(spark, folder)
-    picks = selection.select_by_keywords(entries, reqs).join(entries, "paper_id")
+    entries = stored(listing(spark, folder), "listing")
+    picks = selection.select_by_keywords(entries, reqs).where(F.col("paper_id").isNotNull())
     extra = ["search_keyword"]
-    paths = write_collection(reqs, prepared_picks(picks, extra), out or work_folder(spark, "keyword-collection"), extra)
+    paths = write_collection(reqs, prepared_picks(picks, entries, extra), out or work_folder(spark, "keyword-collection"), extra)
     return read_corpora(spark, paths["corpus"], extra)
 
 

@@ -112,3 +112,18 @@ def test_labels_of_new_papers_do_not_depend_on_the_others(spark, sf001, tmp_path
     words = clustering.stop_words(spark, sf001)
     for r in clustering.label_papers(some, words, str(tmp_path)).collect():
         assert (r.cluster, r.sq_distance) == (all_rows[r.paper_id].cluster, all_rows[r.paper_id].sq_distance)
+
+
+def test_first_pick_of_a_title_decides_before_texts_join(spark):
+    """Made-up entries whose titles are equal once cleaned: an invalid first pick removes the title."""
+    long = "word " * 40
+    entries = spark.createDataFrame(
+        [("a", "av1", "<b>One</b>", long), ("b", "bv1", " One ", long), ("c", "cv1", "Two", "short"), ("d", "dv1", "Two", long)],
+        "paper_id string, entry_id string, title string, summary string",
+    ).selectExpr("*", "null :: array<struct<name: string>> as authors", "now() as published", "now() as updated", "array('x') as categories",
+                 "'x' as primary_category", "'' as pdf_url", "'' as doi")
+    picks = spark.createDataFrame(
+        [(1, 2, 1, "a"), (1, 1, 2, "b"), (1, 1, 1, "c"), (1, 1, 3, "d"), (2, 1, 1, "a"), (2, 1, 2, "d")],
+        "request_id long, position int, rank int, paper_id string")
+    got = {(r.request_id, r.id, r.title) for r in collection.prepared_picks(picks, entries).collect()}
+    assert got == {(1, "bv1", "One"), (2, "av1", "One"), (2, "dv1", "Two")}
