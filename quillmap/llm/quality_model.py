@@ -25,6 +25,7 @@ LABELLED_TEXTS = 8_000
 SLOTS = 1 << 14
 DIMENSIONS = 48
 NEAR = 2  # tokens on each side
+TOKENS = 20_000  # handled at a time, so that long texts take no more memory
 HIDDEN = 24
 EPOCHS = 300
 
@@ -62,13 +63,18 @@ def index_vectors() -> np.ndarray:
 
 def neighbour_sums(slots: np.ndarray, offsets: np.ndarray, index: np.ndarray) -> np.ndarray:
     """For every slot, the index vectors of all tokens near its own tokens, added up."""
-    near = np.zeros((len(slots), DIMENSIONS), dtype=np.float32)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    for step in range(1, NEAR + 1):
-        same = (text[step:] == text[:-step])[:, None]
-        near[step:] += index[slots[:-step]] * same
-        near[:-step] += index[slots[step:]] * same
-    return np.stack([np.bincount(slots, weights=near[:, d], minlength=SLOTS) for d in range(DIMENSIONS)], axis=1)
+    total = np.zeros((DIMENSIONS, SLOTS))
+    for low in range(0, len(slots), TOKENS):
+        at = np.arange(low, min(low + TOKENS, len(slots)))
+        near = np.zeros((len(at), DIMENSIONS), dtype=np.float32)
+        for step in (*range(-NEAR, 0), *range(1, NEAR + 1)):
+            other = np.clip(at + step, 0, len(slots) - 1)
+            beside = np.flatnonzero((other == at + step) & (text[other] == text[at]))
+            near[beside] += index[slots[other[beside]]]
+        for d in range(DIMENSIONS):
+            total[d] += np.bincount(slots[at], weights=near[:, d], minlength=SLOTS)
+    return total.T
 
 
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from quillmap.llm.languages import identify_languages
-from quillmap.llm.quality_model import score_quality
+from quillmap.llm.quality_model import index_vectors, neighbour_sums, score_quality
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -36,3 +38,14 @@ def test_quality_of_unseen_texts(tables, documents):
     assert all(0 <= r.score <= 1 for r in score_quality(documents(ODD_TEXTS), labels).collect())
     assert {r.score for r in score_quality(documents(ODD_TEXTS), labels.where("quality = 1")).collect()} == {0.5}
     assert score_quality(documents([]), labels).count() == 0
+
+
+def test_a_long_text_takes_bounded_memory():
+    slots, index = np.arange(400_000) % 1000, index_vectors()
+    tracemalloc.start()
+    try:
+        sums = neighbour_sums(slots, np.array([0, len(slots)]), index)
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(sums[500], 400 * index[[498, 499, 501, 502]].sum(axis=0))
