@@ -149,3 +149,11 @@ def test_answer_browse_requests_matches_brute_force(spark):
         for pos in range((page - 1) * per + 1, min(page * per, total) + 1):
             want.append((b, pos, hit[pos - 1].id, hit[pos - 1].title, total, math.ceil(total / per)))
     assert got == sorted(want)
+
+
+def test_searched_papers_are_read_from_storage(spark):
+    """Each pass over the papers reads stored columns and doesn't prepare the papers again."""
+    papers = spark.sql("select 'a' id, 't' title, 's' summary, 'x' authors, 1 cluster, 'n' cluster_name, 'c' primary_category, 'long' text")
+    kept = browse.searched_columns(papers)
+    assert kept.inputFiles() and "text" not in kept.columns
+    assert kept.collect() == papers.drop("text").collect()
