@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quillmap.functions.text import is_blank
 from quillmap.operators import cleaning, feed, requests, selection
 from quillmap.operators.ranking import first_per_key
 from quillmap.sources import papers
@@ -24,6 +25,10 @@ from quillmap.streaming import feed_stream
 
 CORPUS_COLUMNS = ["request_id", *feed.FLAT_COLUMNS]
 
+#: Rows of a request's corpus from which it is written in several files.
+FILE_ROWS = 8_192
+TASK_ROWS = 200_000  # written by one task, about
+
 
 def validated_requests(spark: SparkSession, folder: str) -> DataFrame:
     return requests.validate_collection_requests(read_table(spark, folder, "collection_requests"))
@@ -108,15 +113,42 @@ def prepared_picks(picks: DataFrame, entries: DataFrame, extra: Sequence[str] =
     """Flat, clean and valid records of the picks, one per request and title, with the `extra` columns.
 
     Selection order (position, then rank) decides which record of a title
-    comes first.  `entries` is the stored listing that the picks are from: only
-    titles are compared, and the other texts join the records that are left.
+    comes first.  `entries` is the stored listing that the picks are from.  A
+    title is stood for by the smallest id of its papers, so that only ids are
+    compared for each request, and texts join the records that are left.
     """
     records = cleaning.clean_text(entries.select(F.col("paper_id").alias("_paper"), *feed.flat_columns()))
-    titles = records.select("_paper", "title", cleaning.is_valid().alias("_valid"))
-    same = F.col("paper_id").eqNullSafe(F.col("_paper"))
-    titled = picks.select("request_id", "position", "rank", "paper_id", *extra).join(titles, same)
-    first = first_per_key(titled, ["request_id", "title"], ["position", "rank"]).where("_valid")
-    return first.select("request_id", "paper_id", *extra).join(records, same).select(*CORPUS_COLUMNS, *extra)
+    titles = records.select("_paper", "title").where(~is_blank("title"))
+    titles = titles.join(titles.groupBy("title").agg(F.min("_paper").alias("_title")), "title").select("_paper", "_title")
+    titled = picks.select("request_id", "position", "rank", "paper_id", *extra).join(
+        titles, F.col("paper_id").eqNullSafe(F.col("_paper")))
+    first = first_per_key(titled, ["request_id", "_title"], ["position", "rank"])
+    links = stored(first.select("request_id", "paper_id", *extra), "picked")
+    return dealt_to_requests(links, cleaning.filter_valid(records), extra).select(*CORPUS_COLUMNS, *extra)
+
+
+def dealt_to_requests(links: DataFrame, records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The records of each request's links, every request in few partitions.
+
+    Requests ask for many of the same papers.  They are dealt to groups of
+    about `TASK_ROWS` rows for each partition, and a text is sent once to a
+    group, not once to each request.  The papers of a large request are spread
+    over several partitions, and a group holds requests spread alike.
+    """
+    rows = F.count(F.lit(1))
+    spread = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(rows / FILE_ROWS, F.lit(1.0))))).cast("int")
+    sizes = links.groupBy("request_id").agg(spread.alias("_spread"), rows.alias("_rows"))
+    groups = {r["_spread"]: -(-r["n"] // (r["_spread"] * TASK_ROWS)) for r in sizes.groupBy("_spread").agg(F.sum("_rows").alias("n")).collect()}
+    if not groups:
+        return links.join(records, F.col("paper_id") == F.col("_paper"))
+    of_spread = F.create_map(*[F.lit(n) for pair in groups.items() for n in pair])
+    homes = sizes.select("request_id", "_spread", F.pmod(F.xxhash64("request_id"), of_spread[F.col("_spread")]).alias("_group"))
+    home = ["_spread", "_group", "_part"]
+    wanted = links.join(homes, "request_id").withColumn("_part", F.pmod(F.xxhash64("paper_id"), F.col("_spread"))).groupBy(
+        "paper_id", *home).agg(F.collect_list(F.struct("request_id", *extra)).alias("_links"))
+    texts = wanted.join(records, F.col("paper_id").eqNullSafe(F.col("_paper")))
+    dealt = texts.repartition(2 * sum(spread * n for spread, n in groups.items()), *home)
+    return dealt.select(F.explode("_links").alias("_link"), *feed.FLAT_COLUMNS).select("_link.*", *feed.FLAT_COLUMNS)
 
 
 def collect_corpus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -139,8 +171,7 @@ def write_collection(reqs: DataFrame, corpus_rows: DataFrame, out: str, extra: S
     run log, in which requests with an empty corpus are marked failed.
     """
     paths = write_requests(reqs, f"{out}/requests") | {"corpus": f"{out}/corpus", "run_log": f"{out}/run_log"}
-    by_request = corpus_rows.hint("rebalance", F.col("request_id"))  # few files for a request, several for a large one
-    papers.write_records(by_request, paths["corpus"], mode="overwrite", partition_by=("request_id",))
+    papers.write_records(corpus_rows, paths["corpus"], mode="overwrite", partition_by=("request_id",))
     counts = read_corpora(reqs.sparkSession, paths["corpus"], extra).groupBy("request_id").agg(
         F.count(F.lit(1)).cast("long").alias("papers"))
     log = reqs.where(F.col("valid")).select("request_id").join(counts, "request_id", "left").select(

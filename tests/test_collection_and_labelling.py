@@ -127,3 +127,18 @@ def test_first_pick_of_a_title_decides_before_texts_join(spark):
         "request_id long, position int, rank int, paper_id string")
     got = {(r.request_id, r.id, r.title) for r in collection.prepared_picks(picks, entries).collect()}
     assert got == {(1, "bv1", "One"), (2, "av1", "One"), (2, "dv1", "Two")}
+
+
+def test_a_text_is_sent_once_to_requests_of_one_group(spark, monkeypatch):
+    """Made-up links: requests 1 to 5 want the same 60 papers, which are spread over several partitions; request 6 wants one."""
+    monkeypatch.setattr(collection, "FILE_ROWS", 20)
+    records = spark.range(60).selectExpr("cast(id as string) as _paper", *[f"'x' as {c}" for c in feed.FLAT_COLUMNS])
+    links = spark.range(300).selectExpr("id div 60 + 1 as request_id", "cast(id % 60 as string) as paper_id").union(
+        spark.createDataFrame([(6, "7")], "request_id long, paper_id string"))
+    dealt = collection.dealt_to_requests(links, records.withColumn("id", F.col("_paper")))
+    rows = dealt.withColumn("part", F.spark_partition_id()).collect()
+    assert Counter((r.request_id, r.id) for r in rows) == Counter((r.request_id, r.paper_id) for r in links.collect())
+    assert len({(r.id, r.part) for r in rows if r.request_id < 6}) == 60
+    assert 1 < len({r.part for r in rows if r.request_id == 1}) <= 4
+    plan = dealt._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("RepartitionByExpression")
