@@ -92,10 +92,11 @@ def select_by_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return selection.select_by_keywords(listing(spark, folder), validated_requests(spark, folder))
 
 
-def collected(listing_rows: DataFrame, reqs: DataFrame, allowed: DataFrame) -> DataFrame:
+def collected(listing_rows: DataFrame, reqs: DataFrame, allowed: DataFrame, shared: bool = True) -> DataFrame:
     """Each valid category or primary request's prepared corpus, with request_id.
 
     Category mode keeps only picks whose primary category the request listed.
+    `shared` tells whether there are many requests, which share texts.
     """
     entries = stored(listing_rows, "listing")
     by_cat = selection.select_by_category(entries, reqs, allowed)
@@ -106,16 +107,30 @@ def collected(listing_rows: DataFrame, reqs: DataFrame, allowed: DataFrame) -> D
         F.array_contains(F.col("_requested"), F.col("primary_category"))
     ).drop("_rid", "_requested")
     by_primary = selection.select_by_primary_category(entries, reqs, allowed)
-    return prepared_picks(by_cat.unionByName(by_primary), entries)
+    picks = by_cat.unionByName(by_primary)
+    return shared_picks(picks, entries) if shared else prepared_picks(picks, entries).hint("rebalance", F.col("request_id"))
 
 
 def prepared_picks(picks: DataFrame, entries: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Flat, clean and valid records of the picks, one per request and title, with the `extra` columns.
 
     Selection order (position, then rank) decides which record of a title
-    comes first.  `entries` is the stored listing that the picks are from.  A
-    title is stood for by the smallest id of its papers, so that only ids are
-    compared for each request, and texts join the records that are left.
+    comes first.  `entries` is the stored listing that the picks are from: only
+    titles are compared, and the other texts join the records that are left.
+    """
+    records = cleaning.clean_text(entries.select(F.col("paper_id").alias("_paper"), *feed.flat_columns()))
+    titles = records.select("_paper", "title", cleaning.is_valid().alias("_valid"))
+    same = F.col("paper_id").eqNullSafe(F.col("_paper"))
+    titled = picks.select("request_id", "position", "rank", "paper_id", *extra).join(titles, same)
+    first = first_per_key(titled, ["request_id", "title"], ["position", "rank"]).where("_valid")
+    return first.select("request_id", "paper_id", *extra).join(records, same).select(*CORPUS_COLUMNS, *extra)
+
+
+def shared_picks(picks: DataFrame, entries: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The rows of `prepared_picks` for many requests, which ask for many of the same papers.
+
+    A title is stood for by the smallest id of its papers, so that only ids are
+    compared for each request.
     """
     records = cleaning.clean_text(entries.select(F.col("paper_id").alias("_paper"), *feed.flat_columns()))
     titles = records.select("_paper", "title").where(~is_blank("title"))
@@ -187,7 +202,7 @@ def collect_strict_primary_corpus(spark: SparkSession, folder: str, out: str | N
     reqs = validated_requests(spark, folder).where(F.col("mode") == "primary")
     entries = stored(listing(spark, folder), "listing")
     picks = selection.select_strict_primary(entries, reqs, read_table(spark, folder, "allowed_categories"))
-    paths = write_collection(reqs, prepared_picks(picks, entries), out or work_folder(spark, "strict-collection"))
+    paths = write_collection(reqs, shared_picks(picks, entries), out or work_folder(spark, "strict-collection"))
     return read_corpora(spark, paths["corpus"])
 
 
@@ -199,7 +214,7 @@ def collect_keyword_corpus(spark: SparkSession, folder: str, out: str | None = N
     entries = stored(listing(spark, folder), "listing")
     picks = selection.select_by_keywords(entries, reqs).where(F.col("paper_id").isNotNull())
     extra = ["search_keyword"]
-    paths = write_collection(reqs, prepared_picks(picks, entries, extra), out or work_folder(spark, "keyword-collection"), extra)
+    paths = write_collection(reqs, shared_picks(picks, entries, extra), out or work_folder(spark, "keyword-collection"), extra)
     return read_corpora(spark, paths["corpus"], extra)
 
 

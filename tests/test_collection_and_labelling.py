@@ -125,8 +125,9 @@ def test_first_pick_of_a_title_decides_before_texts_join(spark):
     picks = spark.createDataFrame(
         [(1, 2, 1, "a"), (1, 1, 2, "b"), (1, 1, 1, "c"), (1, 1, 3, "d"), (2, 1, 1, "a"), (2, 1, 2, "d")],
         "request_id long, position int, rank int, paper_id string")
-    got = {(r.request_id, r.id, r.title) for r in collection.prepared_picks(picks, entries).collect()}
-    assert got == {(1, "bv1", "One"), (2, "av1", "One"), (2, "dv1", "Two")}
+    for prepare in (collection.prepared_picks, collection.shared_picks):
+        got = {(r.request_id, r.id, r.title) for r in prepare(picks, entries).collect()}
+        assert got == {(1, "bv1", "One"), (2, "av1", "One"), (2, "dv1", "Two")}
 
 
 def test_a_text_is_sent_once_to_requests_of_one_group(spark, monkeypatch):
