@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quillmap.functions import vectors
 from quillmap.functions.vectors import sparse_parts
 from quillmap.operators import kmeans, quality
 
@@ -139,3 +141,14 @@ def test_silhouette_one_dimension_example(spark):
     assert round(kmeans.silhouette(df, "cluster", st).first()[0], 4) == 0.6325
     single = df.withColumn("cluster", F.lit(0))
     assert kmeans.silhouette(single, "cluster", kmeans.cluster_statistics(single, "cluster", 1)).first()[0] is None
+
+
+def test_distances_of_a_large_batch_take_little_memory():
+    rng = np.random.default_rng(3)
+    offsets = np.arange(0, 500_001, 100)
+    indices, values, centres = rng.integers(0, 3000, 500_000), rng.random(500_000), rng.random((10, 3000))
+    tracemalloc.start()
+    found = vectors._sq_distances_batch(centres, (centres * centres).sum(axis=1), offsets, indices, values)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.shape == (10, 5000) and peak < 20_000_000
