@@ -28,6 +28,9 @@ CUT_AT = 65536 // 5  # one word end in five
 CUT_AT_IDEOGRAPH = 65536 // 16
 MIN_WORDS = 16
 MAP_BITS = 1 << 27  # of the map that tells which sequences occur again
+ROWS_AT_ONCE = 500
+SPANS = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
+CLEANED = "struct<text: string, removed: array<struct<start: int, length: int>>>"
 
 
 def cuts(text: bytes) -> np.ndarray:
@@ -107,6 +110,17 @@ def cut_out(text: str, copies: list[int], min_words: int) -> tuple[str, list[dic
     return "".join(kept) + data[end:].decode(), spans
 
 
+def cut_out_all(texts: pa.Array, copied: pa.Array, min_words: int) -> pa.Array:
+    """`cut_out` of every text, with few texts as Python strings at a time."""
+    done = []
+    for low in range(0, max(len(texts), 1), ROWS_AT_ONCE):
+        pairs = zip(texts.slice(low, ROWS_AT_ONCE), copied.slice(low, ROWS_AT_ONCE), strict=True)
+        cleaned = [cut_out(t.as_py(), c.as_py(), min_words) for t, c in pairs]
+        done.append(pa.StructArray.from_arrays(
+            [pa.array([text for text, _ in cleaned], pa.string()), pa.array([spans for _, spans in cleaned], SPANS)], ["text", "removed"]))
+    return pa.concat_arrays(done)
+
+
 def _repeated(sequences: DataFrame, digests: DataFrame) -> DataFrame:
     """The (row, sequence, digest) of `sequences` (row, digests) whose digest is in `digests`, and few others.
 
@@ -175,11 +189,9 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
     copies = _repeated(found, first).join(first, "digest").where(at != F.col("first"))
     copies = copies.groupBy("row").agg(F.collect_set("sequence").alias("_copies"))
 
-    @F.pandas_udf("struct<text: string, removed: array<struct<start: int, length: int>>>")
-    def clean(text, copied):
-        import pandas as pd
-
-        return pd.DataFrame([cut_out(t, c, min_words) for t, c in zip(text, copied, strict=True)], columns=["text", "removed"])
+    @F.arrow_udf(CLEANED)
+    def clean(texts: pa.Array, copied: pa.Array) -> pa.Array:
+        return cut_out_all(texts, copied, min_words)
 
     joined = documents.join(copies.withColumnRenamed("row", "_row"), "_row", "left")
     touched = F.col("_copies").isNotNull() & F.col("text").isNotNull()

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from quillmap.llm.passages import cuts, place, remove_repeated_passages
+from quillmap.llm.passages import cut_out, cut_out_all, cuts, place, remove_repeated_passages
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -63,3 +65,19 @@ def test_every_sequence_of_a_very_long_text_has_its_own_place(spark):
     rows = [(row, n) for row in (-(1 << 63), -5_000_000_000, 0, (1 << 63) - 1) for n in (0, 1, 1 << 20, (1 << 31) - 1)]
     got = spark.createDataFrame(rows, "row long, sequence int").select(place(F.col("row"), F.col("sequence"))).collect()
     assert [r[0] for r in got] == sorted({r[0] for r in got})
+
+
+def test_texts_are_cleaned_a_few_at_a_time(words):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(words, k=400)) for _ in range(4000)]
+    copied = [[i % 3] if i % 2 else [] for i in range(len(texts))]
+    columns = pa.array(texts), pa.array(copied, pa.list_(pa.int32()))
+    tracemalloc.start()
+    cleaned = cut_out_all(*columns, 16)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < sum(map(len, texts)) / 2
+    for i in (0, 1, 499, 500, 501, 3999):
+        text, removed = cut_out(texts[i], copied[i], 16)
+        assert cleaned[i].as_py() == {"text": text, "removed": removed}
+    assert len(cleaned) == len(texts) and not len(cut_out_all(columns[0][:0], columns[1][:0], 16))
