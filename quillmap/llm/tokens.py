@@ -70,10 +70,10 @@ def word_ids(path: str) -> WordIds:
 class EncodedWords(dict):
     """Words and their ids as little-endian 32-bit integers, filled in as words are asked for.
 
-    Every Python worker keeps one until it ends, so it starts afresh at `most` words, which take about 30 MB.
+    Every Python worker keeps one until it ends, so it starts afresh at `most` words, which take about 60 MB.
     """
 
-    def __init__(self, path: str, most: int = 150_000):
+    def __init__(self, path: str, most: int = 300_000):
         super().__init__()
         self.source, self.most = word_ids(path), most
 
