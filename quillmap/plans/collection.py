@@ -9,6 +9,7 @@ corpus, and write it with the request statistics.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,7 +149,9 @@ def dealt_to_requests(links: DataFrame, records: DataFrame, extra: Sequence[str]
     Requests ask for many of the same papers.  They are dealt to groups of
     about `TASK_ROWS` rows for each partition, and a text is sent once to a
     group, not once to each request.  The papers of a large request are spread
-    over several partitions, and a group holds requests spread alike.
+    over several partitions, and a group holds requests spread alike.  Every
+    part of a group has a partition of its own, so that none has to sort more
+    rows than fit its memory.
     """
     rows = F.count(F.lit(1))
     spread = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(rows / FILE_ROWS, F.lit(1.0))))).cast("int")
@@ -156,13 +159,16 @@ def dealt_to_requests(links: DataFrame, records: DataFrame, extra: Sequence[str]
     groups = {r["_spread"]: -(-r["n"] // (r["_spread"] * TASK_ROWS)) for r in sizes.groupBy("_spread").agg(F.sum("_rows").alias("n")).collect()}
     if not groups:
         return links.join(records, F.col("paper_id") == F.col("_paper"))
-    of_spread = F.create_map(*[F.lit(n) for pair in groups.items() for n in pair])
-    homes = sizes.select("request_id", "_spread", F.pmod(F.xxhash64("request_id"), of_spread[F.col("_spread")]).alias("_group"))
-    home = ["_spread", "_group", "_part"]
-    wanted = links.join(homes, "request_id").withColumn("_part", F.pmod(F.xxhash64("paper_id"), F.col("_spread"))).groupBy(
-        "paper_id", *home).agg(F.collect_list(F.struct("request_id", *extra)).alias("_links"))
+    *firsts, partitions = accumulate((spread * n for spread, n in groups.items()), initial=0)
+    of_spread = F.create_map(*[F.lit(n) for pair in groups.items() for n in pair])[F.col("_spread")]
+    first = F.create_map(*[F.lit(n) for pair in zip(groups, firsts, strict=True) for n in pair])[F.col("_spread")]
+    group = F.pmod(F.xxhash64("request_id"), of_spread)
+    homes = sizes.select("request_id", "_spread", (first + group * F.col("_spread")).alias("_first"))
+    home = (F.col("_first") + F.pmod(F.xxhash64("paper_id"), F.col("_spread"))).cast("int")
+    wanted = links.join(homes, "request_id").withColumn("_home", home).groupBy("paper_id", "_home").agg(
+        F.collect_list(F.struct("request_id", *extra)).alias("_links"))
     texts = wanted.join(records, F.col("paper_id").eqNullSafe(F.col("_paper")))
-    dealt = texts.repartition(2 * sum(spread * n for spread, n in groups.items()), *home)
+    dealt = texts.repartitionById(partitions, "_home")
     return dealt.select(F.explode("_links").alias("_link"), *feed.FLAT_COLUMNS).select("_link.*", *feed.FLAT_COLUMNS)
 
 

@@ -143,3 +143,14 @@ def test_a_text_is_sent_once_to_requests_of_one_group(spark, monkeypatch):
     assert 1 < len({r.part for r in rows if r.request_id == 1}) <= 4
     plan = dealt._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate explode") < plan.index("RepartitionByExpression")
+
+
+def test_every_group_of_requests_has_a_partition_of_its_own(spark, monkeypatch):
+    """Made-up links: 80 requests for 10 papers each, of which a partition should hold about 40 rows."""
+    monkeypatch.setattr(collection, "TASK_ROWS", 40)
+    records = spark.range(10).selectExpr("cast(id as string) as _paper", *[f"'x' as {c}" for c in feed.FLAT_COLUMNS])
+    links = spark.range(800).selectExpr("id div 10 as request_id", "cast(id % 10 as string) as paper_id")
+    rows = collection.dealt_to_requests(links, records).select(
+        "request_id", F.pmod(F.xxhash64("request_id"), F.lit(20)).alias("group"), F.spark_partition_id().alias("part")).collect()
+    assert Counter(r.request_id for r in rows) == dict.fromkeys(range(80), 10)
+    assert len({r.part for r in rows}) == len({r.group for r in rows}) == len({(r.group, r.part) for r in rows})
