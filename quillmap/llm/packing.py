@@ -156,15 +156,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, keys: Sequence[str] = ("do
     total = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
     slots = spark.sparkContext.broadcast(_slots(plan_packing(total, capacity)))
 
-    @F.pandas_udf("struct<sequence_id: long, offset: long>")
-    def place(length, rank):
-        import pandas as pd
-
-        s, length, rank = slots.value, length.to_numpy(), rank.to_numpy()
+    @F.arrow_udf("struct<sequence_id: long, offset: long>")
+    def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
+        s, length, rank = slots.value, lengths.to_numpy(zero_copy_only=False), ranks.to_numpy(zero_copy_only=False)
         stride = max(int(s["first"].max(initial=0)), int(rank.max(initial=0))) + 1
         at = np.searchsorted(s["length"] * stride + s["first"], length * stride + rank, "right") - 1
         turn, nth = np.divmod(rank - s["first"][at], s["each"][at])
-        return pd.DataFrame({"sequence_id": s["sequence"][at] + turn, "offset": s["offset"][at] + nth * length})
+        found = (s["sequence"][at] + turn, s["offset"][at] + nth * length)
+        return pa.StructArray.from_arrays([pa.array(f, pa.int64()) for f in found], ["sequence_id", "offset"])
 
     in_bucket = F.row_number().over(Window.partitionBy("length", "_bucket").orderBy(*keys)) - 1
     ranked = pieces.withColumn("_in_bucket", in_bucket).join(counts.drop("_n"), ["length", "_bucket"])

@@ -26,6 +26,7 @@ SLOTS = 1 << 14
 DIMENSIONS = 48
 NEAR = 2  # tokens on each side
 TOKENS = 20_000  # handled at a time, so that long texts take no more memory
+COUNTED = 32  # texts whose tokens are counted by slot at a time
 HIDDEN = 24
 EPOCHS = 300
 
@@ -80,10 +81,14 @@ def neighbour_sums(slots: np.ndarray, offsets: np.ndarray, index: np.ndarray) ->
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """The mean word vector of each text; zeros for a text without tokens."""
     slots, offsets = token_slots(texts)
-    n = len(offsets) - 1
-    text = np.repeat(np.arange(n), np.diff(offsets))
-    counts = np.bincount(text * SLOTS + slots, minlength=n * SLOTS).reshape(n, SLOTS).astype(np.float32)
-    return (counts @ vectors) / np.maximum(np.diff(offsets), 1)[:, None]
+    sizes = np.diff(offsets)
+    sums = np.zeros((len(sizes), DIMENSIONS), dtype=np.float32)
+    for low in range(0, len(sizes), COUNTED):
+        own = sizes[low: low + COUNTED]
+        places = np.repeat(np.arange(len(own)) * SLOTS, own) + slots[offsets[low]: offsets[low + len(own)]]
+        counts = np.bincount(places, minlength=len(own) * SLOTS).reshape(-1, SLOTS).astype(np.float32)
+        sums[low: low + len(own)] = counts @ vectors
+    return sums / np.maximum(sizes, 1)[:, None]
 
 
 @dataclass

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18  # a process keeps 16 bytes for each, and needs some 40 more while it hashes
 BASE = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
 

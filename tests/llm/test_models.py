@@ -6,10 +6,11 @@ import os
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quillmap.llm.languages import identify_languages
-from quillmap.llm.quality_model import index_vectors, neighbour_sums, score_quality
+from quillmap.llm.quality_model import SLOTS, index_vectors, neighbour_sums, pooled, score_quality, token_slots
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -49,3 +50,17 @@ def test_a_long_text_takes_bounded_memory():
     finally:
         tracemalloc.stop()
     assert np.array_equal(sums[500], 400 * index[[498, 499, 501, 502]].sum(axis=0))
+
+
+def test_many_texts_take_bounded_memory():
+    texts, index = pa.array(["one two three", None, "", *["four five, five"] * 297]), index_vectors()
+    pooled(texts[:1], index)
+    tracemalloc.start()
+    try:
+        means = pooled(texts, index)
+        assert tracemalloc.get_traced_memory()[1] < 16e6
+    finally:
+        tracemalloc.stop()
+    assert 300 * SLOTS * 4 > 16e6
+    assert not means[1:3].any()
+    assert np.allclose(means[[0, 299]], [index[token_slots(texts[i: i + 1])[0]].mean(axis=0) for i in (0, 299)])
