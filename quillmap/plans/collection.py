@@ -277,9 +277,8 @@ def collection_stats_of(corpus_rows: DataFrame, reqs: DataFrame) -> DataFrame:
 
 
 def collection_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Collection statistics of every request that collected rows."""
-    reqs = validated_requests(spark, folder)
-    return collection_stats_of(collect_corpus(spark, folder), reqs)
+    """Run the collection job and return the written statistics of every request that collected rows."""
+    return spark.read.parquet(collect_corpus_job(spark, folder, work_folder(spark, "collection"))["stats"])
 
 
 def collect_corpus_job(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
